@@ -224,19 +224,24 @@ SELECT id, "offset", prev_name AS old_name, name AS new_name, ts_ms FROM s
 WHERE op <> 'd' AND prev_op IS NOT NULL AND prev_op <> 'd' AND prev_name IS DISTINCT FROM name"""
 
 
-def product_history_scd2(spark: SparkSession, root: str, chunk_ms: int = TIME_CHUNK_MS) -> DataFrame:
-    """Every product version with its validity interval (a type-2 history table)."""
-    spec = table_specs(spark, root)["products"]
+def history_scd2(spark: SparkSession, root: str, table: str, chunk_ms: int = TIME_CHUNK_MS) -> DataFrame:
+    """Every version of a mirrored table's records with its validity interval (type-2 history).
+
+    Valid changes are ordered per key by ts_ms (null first), partition and offset; records equal
+    in key, op, ts_ms and image count once, as the lowest offset.  Each non-delete change opens a
+    version that ends at the ts_ms of the key's next change.
+    """
+    spec = table_specs(spark, root)[table]
     valid = dec.valid_changes(change_records(spark, root), spec)
-    cols = [c for c in spec.columns if c != "id"]
-    # Records equal in id, op, ts_ms and image count once, as the lowest offset.
-    once = valid.groupBy("id", "op", "ts_ms", *cols).agg(
+    key = spec.key
+    cols = [c for c in spec.columns if c != key]
+    once = valid.groupBy(key, "op", "ts_ms", *cols).agg(
         F.min_by(F.struct("partition", "offset"), F.struct("offset", "partition")).alias("_pos")
     )
-    once = once.select("id", "op", "ts_ms", *cols, "_pos.partition", "_pos.offset")
+    once = once.select(key, "op", "ts_ms", *cols, "_pos.partition", "_pos.offset")
     withnext = neighbor(
         once,
-        ["id"],
+        [key],
         ["ts_ms", "partition", "offset"],
         ["ts_ms"],
         time_chunk("ts_ms", chunk_ms),
@@ -244,7 +249,7 @@ def product_history_scd2(spark: SparkSession, root: str, chunk_ms: int = TIME_CH
         prefix="next_",
     )
     return withnext.where(F.col("op") != "d").select(
-        "id",
+        key,
         "offset",
         *cols,
         F.col("ts_ms").alias("valid_from"),
@@ -253,6 +258,32 @@ def product_history_scd2(spark: SparkSession, root: str, chunk_ms: int = TIME_CH
     )
 
 
+def product_history_scd2(spark: SparkSession, root: str, chunk_ms: int = TIME_CHUNK_MS) -> DataFrame:
+    """Every product version with its validity interval (a type-2 history table)."""
+    return history_scd2(spark, root, "products", chunk_ms)
+
+
+def customer_history_scd2(spark: SparkSession, root: str, chunk_ms: int = TIME_CHUNK_MS) -> DataFrame:
+    """Every customer version with its validity interval, e.g. to see e-mail changes over time."""
+    return history_scd2(spark, root, "customers", chunk_ms)
+
+
+def _history_sql(table: str) -> str:
+    cols = ", ".join(c for c, _, _ in q.TABLES[table][1] if c != "id")
+    return "WITH " + q.valid_cte(table) + f""",
+once AS (
+  SELECT id, op, ts_ms, {cols}, arg_min("partition", "offset") AS "partition", min("offset") AS "offset"
+  FROM {table}_valid GROUP BY id, op, ts_ms, {cols}
+),
+s AS (SELECT *, lead(ts_ms) OVER w AS valid_to, lead("offset") OVER w AS next_offset
+      FROM once WINDOW w AS (PARTITION BY id ORDER BY ts_ms ASC NULLS FIRST, "partition", "offset"))
+SELECT id, "offset", {cols}, ts_ms AS valid_from, valid_to, next_offset IS NULL AS is_current
+FROM s WHERE op <> 'd'"""
+
+
+CUSTOMER_HISTORY_SCD2_SQL = _history_sql("customers")
+
+
 PRODUCT_HISTORY_SCD2_SQL = "WITH " + q.valid_cte("products") + """,
 once AS (
   SELECT id, op, ts_ms, name, description, weight, arg_min("partition", "offset") AS "partition", min("offset") AS "offset"
@@ -363,3 +394,26 @@ UNDECLARED_FIELDS_REPORT_SQL = (
     "WITH " + q.decoded_cte("products") + ", " + q.decoded_cte("customers")
     + _undeclared_sql("products") + "\nUNION ALL" + _undeclared_sql("customers")
 )
+
+
+def reject_reasons_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected positions per topic, reason and UTC day of arrival, to watch the quarantine."""
+    records = change_records(spark, root)
+    rej = dec.rejects(records, table_specs(spark, root))
+    utc_day = F.to_date(F.to_utc_timestamp("timestamp", F.current_timezone()))
+    day = records.select("topic", "partition", "offset", utc_day.alias("day")).distinct()
+    return (
+        rej.join(day, ["topic", "partition", "offset"])
+        .groupBy("topic", "reason", "day")
+        .agg(F.count(F.lit(1)).alias("records"))
+    )
+
+
+REJECT_REASONS_DAILY_SQL = "WITH " + q.decoded_cte("products") + ", " + q.decoded_cte("customers") + """,
+r AS (
+  SELECT topic, "partition", "offset", "timestamp", reason FROM products_changes WHERE reason IS NOT NULL
+  UNION ALL SELECT topic, "partition", "offset", "timestamp", reason FROM customers_changes WHERE reason IS NOT NULL
+  UNION ALL SELECT DISTINCT topic, "partition", "offset", "timestamp", 'topic' FROM cdc_records
+  WHERE value IS NOT NULL AND topic NOT IN (SELECT topic FROM table_specs)
+)
+SELECT topic, reason, CAST("timestamp" AS DATE) AS day, count(*) AS records FROM r GROUP BY ALL"""

@@ -13,6 +13,15 @@ from changeflow.plans import clicks, mirror, monitoring
 from changeflow.sources.parquet import change_records, load, table_specs
 
 
+def nearest_rank(sorted_values, q):
+    n = len(sorted_values)
+    return sorted_values[min(n - 1, max(0, math.ceil(q * n) - 1))]
+
+
+def log_loss(p, y, eps=1e-9):
+    return -(y * math.log(max(p, eps)) + (1 - y) * math.log(max(1 - p, eps)))
+
+
 @pytest.fixture(scope="module")
 def mid(data_dir):
     return os.path.join(data_dir, "sf0.01")
@@ -39,10 +48,8 @@ def test_lag_quantiles_between_exact_rank_bounds(spark, mid):
             .select("l")
             .collect()
         )
-        n = len(lags)
-        rank = lambda q: lags[min(n - 1, max(0, math.ceil(q * n) - 1))]
         for q, col in [(0.5, "p50"), (0.9, "p90"), (0.99, "p99")]:
-            assert rank(q - 0.01) <= got[name][col] <= rank(min(1.0, q + 0.01))
+            assert nearest_rank(lags, q - 0.01) <= got[name][col] <= nearest_rank(lags, min(1.0, q + 0.01))
 
 
 def test_daily_active_user_estimates(spark, mid):
@@ -70,10 +77,8 @@ def test_propensity_beats_base_rate_on_held_out_days(spark, mid):
     model = learn.purchase_model(daily.where(F.col("event_date") < cut))
     held = learn.score(model, daily.where((F.col("event_date") >= cut) & (F.col("event_date") < days[-1]))).toPandas()
     base = daily.where(F.col("event_date") < cut).agg(F.avg("label")).first()[0]
-    eps = 1e-9
-    ll = lambda p, y: -(y * math.log(max(p, eps)) + (1 - y) * math.log(max(1 - p, eps)))
-    model_loss = sum(ll(p, y) for p, y in zip(held["p_purchase"], held["label"])) / len(held)
-    base_loss = sum(ll(base, y) for y in held["label"]) / len(held)
+    model_loss = sum(log_loss(p, y) for p, y in zip(held["p_purchase"], held["label"])) / len(held)
+    base_loss = sum(log_loss(base, y) for y in held["label"]) / len(held)
     assert model_loss <= base_loss * 1.02
 
 
