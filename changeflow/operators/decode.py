@@ -76,7 +76,9 @@ def decode(records: DataFrame, spec: TableSpec, keep_raw: bool = False) -> DataF
         "timestamp",
         utf8_text("value").alias("str_data"),
     )
-    parsed = base.withColumn("_payload", parse_payload(spec, "str_data"))
+    # The value is parsed once, inside a one-element generator: filters on fields derived from
+    # the payload stay above it instead of being pushed down with the parse copied into them.
+    parsed = base.select("*", F.explode(F.array(parse_payload(spec, "str_data"))).alias("_payload"))
     payload = F.col("_payload")
     image = image_of(payload)
     cols = [
@@ -108,9 +110,18 @@ def change_columns(spec: TableSpec) -> list[str]:
     return [*spec.columns, "op", "ts_ms"]
 
 
-def distinct_positions(df: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per delivered position, over a narrow projection that includes the position."""
-    return df.select(*columns).distinct()
+def distinct_positions(records: DataFrame, keys: tuple[str, ...] = ("topic", "partition", "offset")) -> DataFrame:
+    """One row per delivered position, keeping the other columns of one copy.
+
+    Repeated positions are found over the narrow key projection; only rows of repeated positions
+    are then shuffled to drop their copies.  Positions seen once pass through an anti-join against
+    that (normally small, so broadcast at run time) set, without moving their values.
+    """
+    keys = list(keys)
+    repeated = records.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1).select(*keys)
+    once = records.join(repeated, keys, "left_anti")
+    copies = records.join(repeated, keys, "left_semi").dropDuplicates(keys)
+    return once.unionByName(copies)
 
 
 def rejects(records: DataFrame, specs: dict[str, TableSpec]) -> DataFrame:

@@ -20,7 +20,6 @@ from changeflow.sources.parquet import change_records, load, table_specs
 # Default instants of the examples: mid-period cut-off, snapshot start (epoch milliseconds).
 MID_PERIOD_MS = 1773532800000
 SNAPSHOT_START_MS = 1772323200000
-MID_PERIOD_TS = "2026-03-15 00:00:00"
 WEEK_MS = 7 * 24 * 3600 * 1000
 
 
@@ -170,10 +169,10 @@ UNION ALL
 SELECT 'customers', first_name, count(*) FROM customers_ranked WHERE rn = 1 AND op <> 'd' GROUP BY first_name"""
 
 
-def upsert_batch(spark: SparkSession, root: str, cutoff: str = MID_PERIOD_TS) -> DataFrame:
+def upsert_batch(spark: SparkSession, root: str, cutoff_ms: int = MID_PERIOD_MS) -> DataFrame:
     """Apply the changes delivered from a cut-off on to the state built from those before it."""
     changes, spec = _valid(spark, root, "products")
-    cut = F.to_timestamp(F.lit(cutoff))
+    cut = F.timestamp_millis(F.lit(cutoff_ms))
     state = merge.latest_state(changes.where(F.col("timestamp") < cut), spec)
     batch = changes.where(F.col("timestamp") >= cut)
     return merge.live(merge.upsert(state, batch, spec)).select(*spec.columns, "op", "ts_ms")

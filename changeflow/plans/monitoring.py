@@ -165,10 +165,19 @@ GROUP BY topic, "partition", "offset" HAVING count(*) > 1"""
 
 
 def resent_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Records re-sent under new offsets with identical key and value bytes."""
-    positions = dec.drop_tombstones(change_records(spark, root)).select("topic", "key", "value", "offset")
+    """Records re-sent under new offsets with identical key and value bytes.
+
+    Candidate groups are found first on a 64-bit hash of (topic, key, value), shuffling only the
+    hash and the offset; only records of candidate groups then shuffle their bytes for the exact
+    grouping, so a hash collision can never merge different records.
+    """
+    rows = dec.drop_tombstones(change_records(spark, root)).select(
+        "topic", "key", "value", "offset", F.xxhash64("topic", "key", "value").alias("_h")
+    )
+    candidates = rows.groupBy("_h").agg(F.countDistinct("offset").alias("_n")).where(F.col("_n") > 1).select("_h")
     return (
-        positions.groupBy("topic", "key", "value")
+        rows.join(candidates, "_h", "left_semi")
+        .groupBy("topic", "key", "value")
         .agg(F.min("offset").alias("first_offset"), F.countDistinct("offset").alias("positions"))
         .where(F.col("positions") > 1)
         .select("topic", "first_offset", "positions")

@@ -17,6 +17,12 @@ def change_records(spark: SparkSession, root: str) -> DataFrame:
     return load(spark, root, "cdc_records")
 
 
+_SPECS: dict[tuple[str, str, bool], dict[str, TableSpec]] = {}
+
+
 def table_specs(spark: SparkSession, root: str, validate: bool = True) -> dict[str, TableSpec]:
-    """The registered table definitions, validated."""
-    return load_specs(load(spark, root, "table_specs"), validate=validate)
+    """The registered table definitions, validated; read once per session and folder."""
+    key = (spark.sparkContext.applicationId, root.rstrip("/"), validate)
+    if key not in _SPECS:
+        _SPECS[key] = load_specs(load(spark, root, "table_specs"), validate=validate)
+    return dict(_SPECS[key])

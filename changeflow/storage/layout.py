@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,26 +34,22 @@ def dir_value(col: str | Column) -> Column:
     )
 
 
-@contextmanager
-def session_conf(spark: SparkSession, key: str, value: str):
-    """Temporarily set a session configuration value."""
-    old = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if old is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, old)
+def require_dynamic_overwrite(spark: SparkSession) -> None:
+    """Make partition overwrites replace only the partitions written (set once for the session).
+
+    Mirrored tables are rewritten a partition at a time; with the static mode an overwrite would
+    replace the whole table.  Clearing one partition names it fully, which is static either way.
+    """
+    if spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static").lower() != "dynamic":
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
 
 def replace_partitions(df: DataFrame, table: str) -> None:
     """Overwrite exactly the partitions of ``table`` that ``df`` has rows for (columns by name)."""
     spark = df.sparkSession
+    require_dynamic_overwrite(spark)
     cols = spark.table(table).columns
-    with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-        df.select(*cols).write.insertInto(table, overwrite=True)
+    df.select(*cols).write.insertInto(table, overwrite=True)
 
 
 def sql_string(value: str) -> str:
@@ -74,8 +68,7 @@ def clear_partitions(spark: SparkSession, table: str, column: str, values: list[
     schema = spark.table(table).schema
     data_cols = [f for f in schema.fields if f.name != column]
     empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
-    with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "static"):
-        for v in values:
-            spec = f"`{column}` = {sql_string(v)}"
-            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT {empty} WHERE 1 = 0")
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({spec})")
+    for v in values:
+        spec = f"`{column}` = {sql_string(v)}"
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT {empty} WHERE 1 = 0")
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({spec})")

@@ -227,6 +227,18 @@ WHERE NOT _is_deleted"""
     def state(self) -> DataFrame:
         return self.spark.table(self.state_table)
 
+    def location(self, table: str) -> str:
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
+        return next(r["data_type"] for r in rows if r["col_name"] == "Location")
+
+    def state_files(self) -> DataFrame:
+        """The state read from its folder: splits files freely instead of one task per bucket.
+
+        Merges read the state this way; a bucketed scan of the catalog table would run as many
+        tasks as there are buckets, whatever the table's size.
+        """
+        return self.spark.read.schema(self.state_schema()).parquet(self.location(self.state_table))
+
     def log(self) -> DataFrame:
         return self.spark.table(self.log_table)
 
@@ -282,14 +294,28 @@ WHERE NOT _is_deleted"""
         batch = merge.latest_state(changes, spec, extra=("_batch_id",))
         if part:
             batch = batch.withColumn(part, dir_value(spec.partition_by))
-        state = self.state()
+        state = self.state_files()
         # The commit's winners and the stored rows of its keys are read several times below; both
         # are proportional to the commit, not to the table.
         batch = batch.persist()
         keys = batch.select(*ident)
-        old_for_keys = state.join(keys, ident, "left_semi").persist()
-        cached = [batch, old_for_keys]
+        cached = [batch]
+        touched: list[str] = []
         try:
+            if part:
+                # Where the changed keys live now: a scan of the key and directory columns only.
+                homes = state.select(*ident, part).join(keys, ident, "left_semi").select(part)
+                touched_df = batch.select(part).unionByName(homes).distinct()
+                touched = [r[0] for r in touched_df.collect()]
+                if len(touched) <= MAX_LITERAL_PARTITIONS:
+                    in_touched = state.where(F.col(part).isin(touched))
+                else:
+                    in_touched = state.join(touched_df, part, "left_semi")
+            else:
+                in_touched = state
+            # Full rows are read from the touched partitions only.
+            old_for_keys = in_touched.join(keys, ident, "left_semi").persist()
+            cached.append(old_for_keys)
             tagged = old_for_keys.select(*state_cols, F.lit(False).alias("_from_commit")).unionByName(
                 batch.select(*state_cols, F.lit(True).alias("_from_commit"))
             )
@@ -297,25 +323,16 @@ WHERE NOT _is_deleted"""
             cached.append(winners)
             merged = winners.select(*state_cols)
             self._commit_document(old_for_keys, winners, commit_id)
-            if not part:
-                untouched = state.join(keys, ident, "left_anti")
-                replace_partitions(self._clustered(untouched.select(*state_cols).unionByName(merged)), self.state_table)
-                self.spark.catalog.refreshTable(self.state_table)
-                return
-            touched = [r[0] for r in batch.select(part).unionByName(old_for_keys.select(part)).distinct().collect()]
-            kept = {r[0] for r in merged.select(part).distinct().collect()}
-            if len(touched) <= MAX_LITERAL_PARTITIONS:
-                in_touched = state.where(F.col(part).isin(touched))
-            else:
-                touched_df = batch.select(part).unionByName(old_for_keys.select(part)).distinct()
-                in_touched = state.join(touched_df, part, "left_semi")
             untouched_keys = in_touched.join(keys, ident, "left_anti").select(*state_cols)
-            kept |= {r[0] for r in untouched_keys.select(part).distinct().collect()}
+            kept = set()
+            if part:
+                kept = {r[0] for r in merged.select(part).unionByName(untouched_keys.select(part)).distinct().collect()}
             replace_partitions(self._clustered(untouched_keys.unionByName(merged)), self.state_table)
         finally:
             for df in cached:
                 df.unpersist()
-        clear_partitions(self.spark, self.state_table, part, [p for p in touched if p not in kept])
+        if part:
+            clear_partitions(self.spark, self.state_table, part, [p for p in touched if p not in kept])
         self.spark.catalog.refreshTable(self.state_table)
 
     def _commit_document(self, before: DataFrame, merged: DataFrame, commit_id: int) -> None:

@@ -34,3 +34,11 @@ def odd(data_dir):
     if not os.path.isdir(path):
         pytest.skip("no odd copy of the tables")
     return path
+
+
+@pytest.fixture(scope="session")
+def test_db(spark, tmp_path_factory):
+    """A catalog database for tables the tests create, so the default database stays untouched."""
+    location = tmp_path_factory.mktemp("catalog")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS changeflow_tests LOCATION '{location}'")
+    return "changeflow_tests"

@@ -17,8 +17,9 @@ P = "shop.public.products"
 COLS = ["id", "name", "description", "weight", "op", "ts_ms"]
 
 
-def _table(spark, tmp_path, mode="cow", **kw):
-    return MirrorTable(spark, PRODUCTS, str(tmp_path), name=f"t_{uuid.uuid4().hex[:8]}", mode=mode, **kw).create()
+def _table(spark, db, tmp_path, mode="cow", **kw):
+    name = f"t_{uuid.uuid4().hex[:8]}"
+    return MirrorTable(spark, PRODUCTS, str(tmp_path), name=name, database=db, mode=mode, **kw).create()
 
 
 def _changes(spark, rows, batch):
@@ -44,8 +45,8 @@ FEED = [
 ]
 
 
-def test_moves_and_deletes_leave_no_stale_rows_or_partitions(spark, tmp_path):
-    t = _table(spark, tmp_path)
+def test_moves_and_deletes_leave_no_stale_rows_or_partitions(spark, test_db, tmp_path):
+    t = _table(spark, test_db, tmp_path)
     t.apply(_changes(spark, FEED[:3], 0), commit_id=0)
     t.apply(_changes(spark, FEED[3:], 1), commit_id=1)
     assert _rows(t.current()) == _expected(spark, FEED)
@@ -56,8 +57,8 @@ def test_moves_and_deletes_leave_no_stale_rows_or_partitions(spark, tmp_path):
     assert len(state) == 1 and state[0]["_is_deleted"]
 
 
-def test_untouched_partitions_keep_their_files(spark, tmp_path):
-    t = _table(spark, tmp_path)
+def test_untouched_partitions_keep_their_files(spark, test_db, tmp_path):
+    t = _table(spark, test_db, tmp_path)
     t.apply(_changes(spark, FEED[:3], 0), commit_id=0)
     folder = tmp_path / "products" / "state" / "part_name=b"
     before = sorted(os.listdir(folder))
@@ -65,18 +66,18 @@ def test_untouched_partitions_keep_their_files(spark, tmp_path):
     assert sorted(os.listdir(folder)) == before
 
 
-def test_odd_names_round_trip_byte_for_byte(spark, tmp_path):
+def test_odd_names_round_trip_byte_for_byte(spark, test_db, tmp_path):
     names = ["007", "", "a/b=c d", "  padded  ", "x" * 300, "Ünïcødé 名前", "~null", "O'Brien"]
     rows = [(P, 0, i, envelope("c", product(i, n), ts_ms=1)) for i, n in enumerate(names)]
-    t = _table(spark, tmp_path)
+    t = _table(spark, test_db, tmp_path)
     t.apply(_changes(spark, rows, 0), commit_id=0)
     assert {r["id"]: r["name"] for r in t.current().collect()} == dict(enumerate(names))
     dirs = {r[0] for r in spark.createDataFrame([(n,) for n in names] + [(None,)], "n string").select(dir_value("n")).collect()}
     assert len(dirs) == len(names) + 1
 
 
-def test_replayed_batch_changes_nothing(spark, tmp_path):
-    t = _table(spark, tmp_path)
+def test_replayed_batch_changes_nothing(spark, test_db, tmp_path):
+    t = _table(spark, test_db, tmp_path)
     for _ in range(2):
         t.apply(_changes(spark, FEED, 0), commit_id=0)
     assert _rows(t.current()) == _expected(spark, FEED)
@@ -84,9 +85,9 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
 
 
 @pytest.mark.parametrize("split", [1, 3, 7])
-def test_copy_on_write_equals_merge_on_read_for_any_batching(spark, tmp_path, split):
-    cow = _table(spark, tmp_path / "cow")
-    mor = _table(spark, tmp_path / "mor", mode="mor", compact_batches=2, compact_bytes=0)
+def test_copy_on_write_equals_merge_on_read_for_any_batching(spark, test_db, tmp_path, split):
+    cow = _table(spark, test_db, tmp_path / "cow")
+    mor = _table(spark, test_db, tmp_path / "mor", mode="mor", compact_batches=2, compact_bytes=0)
     chunks = [FEED[i : i + split] for i in range(0, len(FEED), split)]
     for i, chunk in enumerate(chunks):
         for t in (cow, mor):
@@ -94,8 +95,8 @@ def test_copy_on_write_equals_merge_on_read_for_any_batching(spark, tmp_path, sp
     assert _rows(cow.current()) == _rows(mor.current()) == _expected(spark, FEED)
 
 
-def test_compaction_retention_and_rebuild_preserve_state(spark, tmp_path):
-    t = _table(spark, tmp_path, mode="mor", compact_batches=10**6)
+def test_compaction_retention_and_rebuild_preserve_state(spark, test_db, tmp_path):
+    t = _table(spark, test_db, tmp_path, mode="mor", compact_batches=10**6)
     for i, row in enumerate(FEED):
         t.apply(_changes(spark, [row], i), commit_id=i)
     expected = _expected(spark, FEED)
@@ -111,8 +112,9 @@ def test_compaction_retention_and_rebuild_preserve_state(spark, tmp_path):
     assert _rows(t.current()) == expected
 
 
-def test_tombstone_only_batch_writes_nothing(spark, tmp_path):
-    ingest = CdcIngest(spark, SPECS, str(tmp_path), names={n: f"{n}_{uuid.uuid4().hex[:6]}" for n in SPECS}).open(fresh=True)
+def test_tombstone_only_batch_writes_nothing(spark, test_db, tmp_path):
+    names = {n: f"{n}_{uuid.uuid4().hex[:6]}" for n in SPECS}
+    ingest = CdcIngest(spark, SPECS, str(tmp_path), database=test_db, names=names).open(fresh=True)
     ingest.process(records(spark, [(P, 0, 1, None), (P, 0, 2, None)]), 0)
     assert all(t.log().count() == 0 and t.state().count() == 0 for t in ingest.tables.values())
     assert ingest.rejects().count() == 0

@@ -20,6 +20,7 @@ def test_current_products_plan(spark, small):
     read = [line for line in text.splitlines() if line.startswith("ReadSchema")]
     assert read and all("key" not in line and "timestampType" not in line for line in read)
     assert "partial_max_by" in text
+    assert text.count("from_json") == 1, "each value must be parsed once"
     assert "PythonUDF" not in text and "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
