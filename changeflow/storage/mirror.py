@@ -324,15 +324,22 @@ WHERE NOT _is_deleted"""
             merged = winners.select(*state_cols)
             self._commit_document(old_for_keys, winners, commit_id)
             untouched_keys = in_touched.join(keys, ident, "left_anti").select(*state_cols)
-            kept = set()
+            emptied: list[str] = []
             if part:
-                kept = {r[0] for r in merged.select(part).unionByName(untouched_keys.select(part)).distinct().collect()}
+                # Only a touched partition that receives no winner can end up empty; look at
+                # those few for rows of unchanged keys.
+                with_winners = {r[0] for r in merged.select(part).distinct().collect()}
+                candidates = [p for p in touched if p not in with_winners]
+                if candidates:
+                    still = untouched_keys.where(F.col(part).isin(candidates)).select(part).distinct()
+                    keep = {r[0] for r in still.collect()}
+                    emptied = [p for p in candidates if p not in keep]
             replace_partitions(self._clustered(untouched_keys.unionByName(merged)), self.state_table)
         finally:
             for df in cached:
                 df.unpersist()
         if part:
-            clear_partitions(self.spark, self.state_table, part, [p for p in touched if p not in kept])
+            clear_partitions(self.spark, self.state_table, part, emptied)
         self.spark.catalog.refreshTable(self.state_table)
 
     def _commit_document(self, before: DataFrame, merged: DataFrame, commit_id: int) -> None:
