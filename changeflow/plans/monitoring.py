@@ -207,25 +207,50 @@ SELECT id, "partition", "offset", ts_ms, newer_ts_ms, op FROM m
 WHERE newer_ts_ms IS NOT NULL AND (ts_ms IS NULL OR newer_ts_ms > ts_ms)"""
 
 
-def partition_moves(spark: SparkSession, root: str, chunk_ms: int = TIME_CHUNK_MS) -> DataFrame:
-    """Product changes that moved a record to another name partition."""
-    spec = table_specs(spark, root)["products"]
+def value_changes(spark: SparkSession, root: str, table: str, column: str, chunk_ms: int = TIME_CHUNK_MS) -> DataFrame:
+    """Changes of one table whose ``column`` differs from the key's preceding change.
+
+    Valid changes are ordered per key by ts_ms (null first), partition and offset; a non-delete
+    change counts when the preceding change of its key is a non-delete with another value
+    (compared byte for byte, null equal to null).
+    """
+    spec = table_specs(spark, root)[table]
+    key = spec.key
     valid = dec.valid_changes(change_records(spark, root), spec)
-    valid = valid.select("id", "partition", "offset", "ts_ms", "op", "name").distinct()
-    withprev = neighbor(
-        valid, ["id"], ["ts_ms", "partition", "offset"], ["op", "name"], time_chunk("ts_ms", chunk_ms)
-    )
-    moved = (
+    valid = valid.select(key, "partition", "offset", "ts_ms", "op", column).distinct()
+    withprev = neighbor(valid, [key], ["ts_ms", "partition", "offset"], ["op", column], time_chunk("ts_ms", chunk_ms))
+    changed = (
         (F.col("op") != "d")
         & F.col("prev__exists")
         & (F.col("prev_op") != "d")
-        & ~F.col("prev_name").eqNullSafe(F.col("name"))
+        & ~F.col(f"prev_{column}").eqNullSafe(F.col(column))
     )
-    return withprev.where(moved).select(
-        "id", "offset", F.col("prev_name").alias("old_name"), F.col("name").alias("new_name"), "ts_ms"
+    return withprev.where(changed).select(
+        F.col(key).alias("id"),
+        "offset",
+        F.col(f"prev_{column}").alias(f"old_{column}"),
+        F.col(column).alias(f"new_{column}"),
+        "ts_ms",
     )
 
 
+def partition_moves(spark: SparkSession, root: str, chunk_ms: int = TIME_CHUNK_MS) -> DataFrame:
+    """Product changes that moved a record to another name partition."""
+    return value_changes(spark, root, "products", "name", chunk_ms)
+
+
+def customer_email_changes(spark: SparkSession, root: str, chunk_ms: int = TIME_CHUNK_MS) -> DataFrame:
+    """Customer changes that replaced the e-mail address, old and new text as sent."""
+    return value_changes(spark, root, "customers", "email", chunk_ms)
+
+
+CUSTOMER_EMAIL_CHANGES_SQL = "WITH " + q.valid_cte("customers") + """,
+s AS (SELECT *, lag(op) OVER w AS prev_op, lag(email) OVER w AS prev_email
+      FROM customers_valid WINDOW w AS (PARTITION BY id ORDER BY ts_ms ASC NULLS FIRST, "partition", "offset"))
+SELECT id, "offset", prev_email AS old_email, email AS new_email, ts_ms FROM s
+WHERE op <> 'd' AND prev_op IS NOT NULL AND prev_op <> 'd' AND prev_email IS DISTINCT FROM email"""
+
+
 PARTITION_MOVES_SQL = "WITH " + q.valid_cte("products") + """,
 s AS (SELECT *, lag(op) OVER w AS prev_op, lag(name) OVER w AS prev_name
       FROM products_valid WINDOW w AS (PARTITION BY id ORDER BY ts_ms ASC NULLS FIRST, "partition", "offset"))
@@ -426,3 +451,43 @@ r AS (
   WHERE value IS NOT NULL AND topic NOT IN (SELECT topic FROM table_specs)
 )
 SELECT topic, reason, CAST("timestamp" AS DATE) AS day, count(*) AS records FROM r GROUP BY ALL"""
+
+
+def late_changes_by_hour(spark: SparkSession, root: str, chunk: int = OFFSET_CHUNK) -> DataFrame:
+    """Late changes per table and hour of arrival, with the largest lag behind the newer change.
+
+    A valid change is late when an earlier offset of the same key and transport partition carries
+    a greater ts_ms (null counts lowest); ``max_behind_ms`` is over late changes with a ts_ms.
+    """
+    records = change_records(spark, root)
+    parts = []
+    for spec in table_specs(spark, root).values():
+        valid = dec.valid_changes(records, spec).select(
+            F.col(spec.key).alias("id"), "partition", "offset", "ts_ms", "timestamp"
+        ).distinct()
+        marked = running_max_before(valid, ["id", "partition"], "offset", "ts_ms", offset_chunk("offset", chunk), "_newer")
+        late = marked.where(F.col("_newer").isNotNull() & (F.col("ts_ms").isNull() | (F.col("_newer") > F.col("ts_ms"))))
+        hour = (F.floor(F.unix_millis("timestamp") / F.lit(HOUR_MS)) * F.lit(HOUR_MS)).cast("bigint")
+        parts.append(
+            late.groupBy(F.lit(spec.name).alias("table_name"), hour.alias("hour_ms")).agg(
+                F.count(F.lit(1)).alias("late_changes"), F.max(F.col("_newer") - F.col("ts_ms")).alias("max_behind_ms")
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _late_sql(table: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, CAST(floor(epoch_ms("timestamp") / {HOUR_MS}) * {HOUR_MS} AS BIGINT) AS hour_ms,
+       count(*) AS late_changes, max(newer - ts_ms) AS max_behind_ms
+FROM (SELECT *, max(ts_ms) OVER (PARTITION BY id, "partition" ORDER BY "offset"
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newer
+      FROM {table}_valid)
+WHERE newer IS NOT NULL AND (ts_ms IS NULL OR newer > ts_ms)
+GROUP BY ALL"""
+
+
+LATE_CHANGES_BY_HOUR_SQL = (
+    "WITH " + q.valid_cte("products") + ", " + q.valid_cte("customers")
+    + _late_sql("products") + "\nUNION ALL" + _late_sql("customers")
+)
