@@ -300,14 +300,14 @@ WHERE NOT _is_deleted"""
         batch = batch.persist()
         keys = batch.select(*ident)
         cached = [batch]
-        touched: list[str] = []
         try:
             if part:
                 # Where the changed keys live now: a scan of the key and directory columns only.
                 homes = state.select(*ident, part).join(keys, ident, "left_semi").select(part)
-                touched_df = batch.select(part).unionByName(homes).distinct()
-                touched = [r[0] for r in touched_df.collect()]
-                if len(touched) <= MAX_LITERAL_PARTITIONS:
+                touched_df = batch.select(part).unionByName(homes).distinct().persist()
+                cached.append(touched_df)
+                if touched_df.count() <= MAX_LITERAL_PARTITIONS:
+                    touched = [r[0] for r in touched_df.collect()]
                     in_touched = state.where(F.col(part).isin(touched))
                 else:
                     in_touched = state.join(touched_df, part, "left_semi")
@@ -326,14 +326,11 @@ WHERE NOT _is_deleted"""
             untouched_keys = in_touched.join(keys, ident, "left_anti").select(*state_cols)
             emptied: list[str] = []
             if part:
-                # Only a touched partition that receives no winner can end up empty; look at
-                # those few for rows of unchanged keys.
-                with_winners = {r[0] for r in merged.select(part).distinct().collect()}
-                candidates = [p for p in touched if p not in with_winners]
-                if candidates:
-                    still = untouched_keys.where(F.col(part).isin(candidates)).select(part).distinct()
-                    keep = {r[0] for r in still.collect()}
-                    emptied = [p for p in candidates if p not in keep]
+                # Only a touched partition that receives no winner can end up empty; only those
+                # few are read again, for rows of unchanged keys, and reach the driver.
+                candidates = touched_df.join(merged.select(part).distinct(), part, "left_anti")
+                still = untouched_keys.join(candidates, part, "left_semi").select(part).distinct()
+                emptied = [r[0] for r in candidates.join(still, part, "left_anti").collect()]
             replace_partitions(self._clustered(untouched_keys.unionByName(merged)), self.state_table)
         finally:
             for df in cached:
@@ -480,36 +477,25 @@ def commit_stats(before: DataFrame, merged: DataFrame, spec: TableSpec, commit:
 
 
 def write_commit_documents(stats: DataFrame, path: str) -> None:
-    """One JSON document per commit: ``{"batch_id": b, "partitions": [...]}``."""
-    doc = stats.groupBy("batch_id").agg(
-        F.sort_array(F.collect_list(F.struct("partition_value", "inserts", "updates", "deletes"))).alias("partitions")
-    )
-    doc.select(F.to_json(F.struct("batch_id", "partitions"), {"ignoreNullFields": "false"}).alias("value")).write.mode(
-        "overwrite"
-    ).text(path)
+    """One JSON-lines document per commit (a folder), one line per partition value.
+
+    Lines are written by the tasks that computed them, so no task gathers a whole commit.
+    """
+    stats.select("batch_id", "partition_value", "inserts", "updates", "deletes").write.mode("overwrite").option(
+        "ignoreNullFields", "false"
+    ).json(path)
 
 
 COMMIT_DOCUMENT_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.LongType()),
-        T.StructField(
-            "partitions",
-            T.ArrayType(
-                T.StructType(
-                    [
-                        T.StructField("partition_value", T.StringType()),
-                        T.StructField("inserts", T.LongType()),
-                        T.StructField("updates", T.LongType()),
-                        T.StructField("deletes", T.LongType()),
-                    ]
-                )
-            ),
-        ),
+        T.StructField("partition_value", T.StringType()),
+        T.StructField("inserts", T.LongType()),
+        T.StructField("updates", T.LongType()),
+        T.StructField("deletes", T.LongType()),
     ]
 )
 
 
 def read_commit_documents(spark: SparkSession, path: str) -> DataFrame:
-    docs = spark.read.schema(COMMIT_DOCUMENT_SCHEMA).json(path)
-    return docs.select("batch_id", F.explode("partitions").alias("p")).select("batch_id", "p.*")
-
+    return spark.read.schema(COMMIT_DOCUMENT_SCHEMA).json(path)
