@@ -13,7 +13,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pyspark.sql import types as T
+
 from changeflow.functions.envelope import (
+    envelope_schema,
     image_of,
     parse_payload,
     reject_reason,
@@ -101,6 +104,70 @@ def decode(records: DataFrame, spec: TableSpec, keep_raw: bool = False) -> DataF
     return parsed.select(*cols)
 
 
+def union_row_schema(specs: dict[str, TableSpec]) -> T.StructType | None:
+    """One row schema holding every declared field of all tables, or None if a name's types differ."""
+    fields: dict[str, T.DataType] = {}
+    for spec in specs.values():
+        for f in spec.row_schema.fields:
+            if f.name in fields and fields[f.name] != f.dataType:
+                return None
+            fields.setdefault(f.name, f.dataType)
+    return T.StructType([T.StructField(n, t) for n, t in fields.items()])
+
+
+def decode_all(records: DataFrame, specs: dict[str, TableSpec], keep_raw: bool = False) -> DataFrame | None:
+    """Change rows of every registered table in one pass over the log, or None when not possible.
+
+    All registered topics are parsed once with a union of the tables' row schemas (possible when
+    fields of the same name share a type); each row is then judged by its own table's rules, and
+    ``_key`` holds its table's record key.  Undeclared fields of a table are never read from the
+    union.  With N tables this reads the values once instead of N times.
+    """
+    row = union_row_schema(specs)
+    if row is None or not specs:
+        return None
+    topics = [s.topic for s in specs.values()]
+    base = (
+        drop_tombstones(records)
+        .where(F.col("topic").isin(*topics))
+        .select(
+            registered_table(specs).alias("table_name"),
+            "topic",
+            "partition",
+            "offset",
+            "timestamp",
+            utf8_text("value").alias("str_data"),
+        )
+        .where(F.col("table_name").isNotNull())
+    )
+    schema = envelope_schema(row)
+    parsed = base.select("*", F.explode(F.array(F.from_json("str_data", schema).getField("payload"))).alias("_payload"))
+    payload = F.col("_payload")
+    image = image_of(payload)
+    reason = key = None
+    for spec in specs.values():
+        is_spec = F.col("table_name") == F.lit(spec.name)
+        r, k = reject_reason(spec, payload, image), image.getField(spec.key)
+        reason = F.when(is_spec, r) if reason is None else reason.when(is_spec, r)
+        key = F.when(is_spec, k) if key is None else key.when(is_spec, k)
+    cols = [
+        "table_name",
+        "topic",
+        "partition",
+        "offset",
+        "timestamp",
+        payload.isNotNull().alias("parsed"),
+        payload.getField("op").alias("op"),
+        payload.getField("ts_ms").alias("ts_ms"),
+        reason.alias("reason"),
+        (payload.getField("op") == F.lit("d")).eqNullSafe(True).alias("_is_deleted"),
+        key.alias("_key"),
+    ]
+    if keep_raw:
+        cols.append("str_data")
+    return parsed.select(*cols)
+
+
 def valid_changes(records: DataFrame, spec: TableSpec) -> DataFrame:
     """Decoded changes that can be applied: ``reason`` is null."""
     return decode(records, spec).where(F.col("reason").isNull()).drop("reason", "parsed")
@@ -136,11 +203,13 @@ def rejects(records: DataFrame, specs: dict[str, TableSpec]) -> DataFrame:
         .where(~F.col("topic").isin(*topics) if topics else F.lit(True))
         .select("topic", "partition", "offset", F.lit("topic").alias("reason"), utf8_text("value").alias("raw"))
     )
-    parts = [other]
-    for spec in specs.values():
-        parts.append(
-            decode(records, spec, keep_raw=True)
-            .where(F.col("reason").isNotNull())
-            .select("topic", "partition", "offset", "reason", F.col("str_data").alias("raw"))
-        )
+    cols = ["topic", "partition", "offset", "reason", F.col("str_data").alias("raw")]
+    combined = decode_all(records, specs, keep_raw=True)
+    if combined is not None:
+        parts = [other, combined.where(F.col("reason").isNotNull()).select(*cols)]
+    else:
+        parts = [other] + [
+            decode(records, spec, keep_raw=True).where(F.col("reason").isNotNull()).select(*cols)
+            for spec in specs.values()
+        ]
     return reduce(DataFrame.unionByName, parts).distinct()

@@ -22,11 +22,21 @@ _OP_ONLY = T.StructType([T.StructField("payload", T.StructType([T.StructField("o
 
 
 def _valid_all(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
-    """Valid changes of every registered table, one row per position, narrow columns only."""
+    """Valid changes of every registered table, one row per position, narrow columns only.
+
+    ``id`` is each table's record key.  The log is read once when the tables' schemas allow it.
+    """
     records = change_records(spark, root)
+    specs = table_specs(spark, root)
+    combined = dec.decode_all(records, specs)
+    if combined is not None:
+        picked = [F.col("_key").alias("id") if c == "id" else F.col(c) for c in columns]
+        return combined.where(F.col("reason").isNull()).select("table_name", *picked).distinct()
     parts = [
-        dec.valid_changes(records, spec).select("table_name", *columns)
-        for spec in table_specs(spark, root).values()
+        dec.valid_changes(records, spec).select(
+            "table_name", *[F.col(spec.key).alias("id") if c == "id" else F.col(c) for c in columns]
+        )
+        for spec in specs.values()
     ]
     return reduce(DataFrame.unionByName, parts).distinct()
 
@@ -62,12 +72,12 @@ def batch_progress_metrics(spark: SparkSession, root: str, batch_ms: int = HOUR_
         .where(~F.col("topic").isin(*[s.topic for s in specs.values()]))
         .select(batch, *pos, F.lit("rejected").alias("status"))
     )
-    decoded = [
-        dec.decode(records, spec).select(
-            batch, *pos, F.when(F.col("reason").isNull(), "applied").otherwise("rejected").alias("status")
-        )
-        for spec in specs.values()
-    ]
+    status = F.when(F.col("reason").isNull(), "applied").otherwise("rejected").alias("status")
+    combined = dec.decode_all(records, specs)
+    if combined is not None:
+        decoded = [combined.select(batch, *pos, status)]
+    else:
+        decoded = [dec.decode(records, spec).select(batch, *pos, status) for spec in specs.values()]
     rows = reduce(DataFrame.unionByName, [tombs, others, *decoded])
     per_position = rows.groupBy("batch_id", *pos, "status").agg(F.count(F.lit(1)).alias("copies"))
     s = F.col("status")

@@ -118,3 +118,31 @@ def test_batched_upserts_equal_one_reduction(spark):
     state = merge.upsert(state, changes.where(F.col("offset") >= 30), PRODUCTS)
     key = ["id", "name", "description", "weight", "op", "ts_ms"]
     assert sorted(merge.live(state).select(*key).collect()) == sorted(whole.select(*key).collect())
+
+
+def test_one_pass_decode_agrees_with_per_table_decode(spark):
+    from records import CUSTOMERS
+
+    rows = [
+        (P, 0, 1, envelope("c", product(1, "bolt", sku="x"))),
+        (P, 0, 2, envelope("u", product(1, None))),
+        (P, 0, 3, "{oops"),
+        ("shop.public.customers", 0, 4, envelope("c", {"id": 9, "first_name": "Ana", "name": "stray"})),
+        ("shop.public.customers", 0, 5, envelope("c", {"id": 9, "first_name": None})),
+        ("shop.public.customers", 0, 6, envelope("d", None, {"id": 9})),
+    ]
+    recs = records(spark, rows)
+    one = {(r["topic"], r["offset"]): (r["reason"], r["_key"]) for r in dec.decode_all(recs, SPECS).collect()}
+    each = {}
+    for spec in (PRODUCTS, CUSTOMERS):
+        for r in dec.decode(recs, spec).collect():
+            each[(r["topic"], r["offset"])] = (r["reason"], r[spec.key])
+    assert one == each
+
+
+def test_one_pass_decode_falls_back_when_field_types_differ():
+    from changeflow.spec import TableSpec
+
+    other = TableSpec(name="x", topic="a.b.x", key="id", partition_by="", fields=(("id", "bigint", False),))
+    assert dec.union_row_schema({"products": PRODUCTS, "x": other}) is None
+    assert dec.union_row_schema(SPECS) is not None

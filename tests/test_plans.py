@@ -24,6 +24,11 @@ def test_current_products_plan(spark, small):
     assert "PythonUDF" not in text and "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
+def test_rejects_read_and_parse_the_log_once(spark, small):
+    text = plan(decoding.decode_rejects(spark, small))
+    assert text.count("from_json") == 1
+
+
 def test_no_python_in_decode_and_monitoring_plans(spark, small):
     for df in [
         decoding.decode_rejects(spark, small),
