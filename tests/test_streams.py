@@ -80,3 +80,17 @@ def test_click_streams_restart_without_recounting(spark, small, tmp_path, test_d
     assert clean.count() == clean.select("event_id").distinct().count()
     expected = streams.click_counts_streaming_windows(spark, small)
     assert sorted(tuple(r) for r in counts.result().collect()) == sorted(tuple(r) for r in expected.collect())
+
+
+def test_timed_trigger_runs_micro_batches_until_stopped(spark, small, tmp_path, test_db):
+    feed = write_feed(change_records(spark, small), str(tmp_path / "feed"), 2)
+    ingest = _ingest(spark, tmp_path / "tables", test_db)
+    query = ingest.start(file_stream(spark, feed), processing_time="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert query.lastProgress is not None
+    from changeflow.plans import mirror
+
+    assert ingest.tables["products"].current().count() == mirror.products_current(spark, small).count()
