@@ -173,10 +173,6 @@ def valid_changes(records: DataFrame, spec: TableSpec) -> DataFrame:
     return decode(records, spec).where(F.col("reason").isNull()).drop("reason", "parsed")
 
 
-def change_columns(spec: TableSpec) -> list[str]:
-    return [*spec.columns, "op", "ts_ms"]
-
-
 def distinct_positions(records: DataFrame, keys: tuple[str, ...] = ("topic", "partition", "offset")) -> DataFrame:
     """One row per delivered position, keeping the other columns of one copy.
 

@@ -86,7 +86,3 @@ def ranked_cte(table: str, name: str | None = None, source: str | None = None, p
                                ORDER BY ts_ms DESC NULLS LAST, "partition" DESC, "offset" DESC) AS rn
   FROM {src}
 )"""
-
-
-def column_list(table: str) -> str:
-    return ", ".join(c for c, _, _ in TABLES[table][1])

@@ -52,6 +52,9 @@ def test_start_positions(spark, small, tmp_path):
     want = recs.where((F.col("topic") == P) & ~((F.col("partition") == 0) & (F.col("offset") < 100)))
     assert got.count() == want.count()
     assert resolve_start(spark, "earliest", recs, topics, str(tmp_path / "earliest")) is None
+    # A restart finds the saved start and keeps it, whatever it is asked for now.
+    again = resolve_start(spark, "earliest", recs, topics, str(tmp_path / "latest"))
+    assert sorted(again.collect()) == sorted(latest.collect())
 
 
 def test_stream_read_from_latest_sees_nothing_old(spark, small):
