@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeflow.operators import clicks as oc
+from changeflow.sources.feeds import FILES_PER_SLICE
 from changeflow.sources.clicks import CLICK_SCHEMA
 from changeflow.storage.layout import replace_partitions
 
@@ -20,11 +21,12 @@ WATERMARK_DELAY = "10 minutes"
 WINDOW = "5 minutes"
 
 
-def write_click_feed(raw: DataFrame, folder: str, slices: int = 6) -> str:
+def write_click_feed(raw: DataFrame, folder: str, slices: int = 6, files_per_slice: int = FILES_PER_SLICE) -> str:
     """Write raw clicks as JSON-lines files, ``slices`` spans of batch numbers in order.
 
-    Slices are written one after another, so file modification times follow batch order and a
-    file stream with one file per trigger reads them in arrival order.
+    Each slice is up to ``files_per_slice`` files, one task each.  Slices are written one after
+    another, so file modification times follow batch order and a file stream reads them in
+    arrival order.
     """
     lo, hi = raw.agg(F.min("batch_id"), F.max("batch_id")).first()
     lo, hi = (0, 0) if lo is None else (lo, hi)
@@ -32,11 +34,13 @@ def write_click_feed(raw: DataFrame, folder: str, slices: int = 6) -> str:
     sliced = raw.withColumn("_slice", F.floor((F.col("batch_id") - F.lit(lo)) / F.lit(width)).cast("int"))
     for s in range(slices):
         part = sliced.where(F.col("_slice") == s).select(*[f.name for f in RAW_SCHEMA.fields])
-        part.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(f"{folder}/slice={s:05d}")
+        part.repartition(files_per_slice).write.mode("overwrite").option("ignoreNullFields", "false").json(
+            f"{folder}/slice={s:05d}"
+        )
     return folder
 
 
-def click_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
+def click_stream(spark: SparkSession, folder: str, files_per_trigger: int = FILES_PER_SLICE) -> DataFrame:
     return (
         spark.readStream.schema(RAW_SCHEMA)
         .option("recursiveFileLookup", "true")
