@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-
 from changeflow.functions import clicks as fc
 from changeflow.operators.specs import validate_table_specs
 
