@@ -36,6 +36,12 @@ MAX_LITERAL_PARTITIONS = 1000
 
 
 class MirrorTable:
+    """One mirrored table: its change log, stored state, history, commit documents and views.
+
+    ``mode`` is ``"cow"`` (fold every commit into the state) or ``"mor"`` (append to the log and
+    compact once ``compact_batches`` commits and ``compact_bytes`` log bytes are pending).
+    """
+
     def __init__(
         self,
         spark: SparkSession,
