@@ -121,7 +121,8 @@ def decode_all(records: DataFrame, specs: dict[str, TableSpec], keep_raw: bool =
     All registered topics are parsed once with a union of the tables' row schemas (possible when
     fields of the same name share a type); each row is then judged by its own table's rules, and
     ``_key`` holds its table's record key.  Undeclared fields of a table are never read from the
-    union.  With N tables this reads the values once instead of N times.
+    union.  ``_partition_value`` is the row's value of its table's partition column, as text.
+    With N tables this reads the values once instead of N times.
     """
     row = union_row_schema(specs)
     if row is None or not specs:
@@ -144,12 +145,14 @@ def decode_all(records: DataFrame, specs: dict[str, TableSpec], keep_raw: bool =
     parsed = base.select("*", F.explode(F.array(F.from_json("str_data", schema).getField("payload"))).alias("_payload"))
     payload = F.col("_payload")
     image = image_of(payload)
-    reason = key = None
+    reason = key = part = None
     for spec in specs.values():
         is_spec = F.col("table_name") == F.lit(spec.name)
         r, k = reject_reason(spec, payload, image), image.getField(spec.key)
+        v = image.getField(spec.partition_by).cast("string") if spec.partition_by else F.lit(None).cast("string")
         reason = F.when(is_spec, r) if reason is None else reason.when(is_spec, r)
         key = F.when(is_spec, k) if key is None else key.when(is_spec, k)
+        part = F.when(is_spec, v) if part is None else part.when(is_spec, v)
     cols = [
         "table_name",
         "topic",
@@ -162,6 +165,7 @@ def decode_all(records: DataFrame, specs: dict[str, TableSpec], keep_raw: bool =
         reason.alias("reason"),
         (payload.getField("op") == F.lit("d")).eqNullSafe(True).alias("_is_deleted"),
         key.alias("_key"),
+        part.alias("_partition_value"),
     ]
     if keep_raw:
         cols.append("str_data")

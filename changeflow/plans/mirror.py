@@ -130,8 +130,28 @@ PARTITION_SCOPED_KEYS_SQL = "WITH " + q.valid_cte("products") + ", " + q.ranked_
 SELECT id, name, description, weight, op, ts_ms FROM products_ranked WHERE rn = 1 AND op <> 'd'"""
 
 
+def _live_keys(spark: SparkSession, root: str) -> tuple[DataFrame, dict] | None:
+    """Winner per (table, key) over every registered table in one pass, with its partition value."""
+    specs = table_specs(spark, root)
+    combined = dec.decode_all(change_records(spark, root), specs)
+    if combined is None:
+        return None
+    valid = combined.where(F.col("reason").isNull())
+    winners = merge.latest(valid, ["table_name", "_key"], ["_is_deleted", "_partition_value"])
+    return merge.live(winners), specs
+
+
 def table_row_count(spark: SparkSession, root: str) -> DataFrame:
     """Live rows of each mirrored table (tables with none give 0)."""
+    one_pass = _live_keys(spark, root)
+    if one_pass is not None:
+        live, specs = one_pass
+        counts = live.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows"))
+        # One row per registered table: a bounded side.
+        names = spark.createDataFrame([(n,) for n in specs], "table_name string")
+        return names.join(counts, "table_name", "left").select(
+            "table_name", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")
+        )
     records = change_records(spark, root)
     parts = [
         merge.current(dec.valid_changes(records, spec), spec).agg(
@@ -150,6 +170,12 @@ SELECT 'customers', count(*) FILTER (WHERE rn = 1 AND op <> 'd') FROM customers_
 
 def partition_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Live rows per partition value of each mirrored table, to spot skewed partitions."""
+    one_pass = _live_keys(spark, root)
+    if one_pass is not None:
+        live, _ = one_pass
+        return live.groupBy("table_name", F.col("_partition_value").alias("partition_value")).agg(
+            F.count(F.lit(1)).alias("rows")
+        )
     records = change_records(spark, root)
     parts = []
     for spec in table_specs(spark, root).values():
