@@ -84,11 +84,28 @@ WHERE rn = 1 AND ts_ms > {MID_PERIOD_MS}"""
 def apply_deletes(spark: SparkSession, root: str) -> DataFrame:
     """Records removed because their winning change is a delete, per mirrored table.
 
-    ``had_full_image`` tells whether the delete carried the old row or only its key.
+    ``had_full_image`` tells whether the delete carried the old row or only its key.  Only the
+    text of delete changes is carried through the reduction.
     """
     records = change_records(spark, root)
+    specs = table_specs(spark, root)
+    combined = dec.decode_all(records, specs, keep_raw=True)
+    if combined is not None:
+        changes = combined.where(F.col("reason").isNull()).withColumn(
+            "_raw_delete", F.when(F.col("_is_deleted"), F.col("str_data"))
+        )
+        winners = merge.latest(changes, ["table_name", "_key"], ["_is_deleted", "ts_ms", "_raw_delete"])
+        before_keys = F.json_object_keys(F.get_json_object("_raw_delete", "$.payload.before"))
+        key_name = None
+        for spec in specs.values():
+            is_spec = F.col("table_name") == F.lit(spec.name)
+            key_name = F.when(is_spec, F.lit(spec.key)) if key_name is None else key_name.when(is_spec, F.lit(spec.key))
+        full = F.coalesce(F.exists(before_keys, lambda k: k != key_name), F.lit(False))
+        return winners.where("_is_deleted").select(
+            "table_name", F.col("_key").alias("id"), "ts_ms", full.alias("had_full_image")
+        )
     parts = []
-    for spec in table_specs(spark, root).values():
+    for spec in specs.values():
         changes = dec.decode(records, spec, keep_raw=True).where(F.col("reason").isNull())
         changes = changes.withColumn("_raw_delete", F.when(F.col("_is_deleted"), F.col("str_data")))
         state = merge.latest_state(changes, spec, extra=("_raw_delete",))
