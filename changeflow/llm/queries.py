@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.llm.contamination import contamination
+from changeflow.llm.near_duplicates import near_duplicates as group_near_duplicates
 from changeflow.llm.packing import pack
 from changeflow.llm.repetition import repetition
 from changeflow.llm.reputation import judge_urls, readable
@@ -68,3 +69,9 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     model = fit(docs, load(spark, root, "labels").where(~held_out))
     scored = score(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate group of each document, by 85 % similarity of 3-word shingles; its first document is kept."""
+    groups = group_near_duplicates(load(spark, root, "documents"), size=3, percent=85)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
