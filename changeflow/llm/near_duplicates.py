@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.llm.components import components, saved
+from changeflow.llm.groups import by_group
 from changeflow.llm.text import LOWER, SPACED, Rolling, Words, mix, slices, text_bytes
 
 RETAINED = 48
@@ -72,35 +73,15 @@ def _blocks(rows: DataFrame, keys: list[str], weight: Column, most: int) -> Data
     return split.withColumn("part", F.least("own", "other") * F.col("blocks") + F.greatest("own", "other")).drop("own", "other", "members", "blocks")
 
 
-def _grouped(rows: DataFrame, keys: list[str], link: Callable[[pa.Table, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """Apply ``link`` to batches of whole groups; it gets their rows and bounds, and gives pairs of rows."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in _then_none(batches):
-            if batch is not None:
-                held.append(batch)
-                if sum(b.num_rows for b in held) < LIST_BLOCK:
-                    continue
-            table = pa.Table.from_batches(held) if held else None
-            if table is None or not table.num_rows:
-                continue
-            columns = [np.asarray(table[k]) for k in keys]
-            new = np.flatnonzero(np.any([c[1:] != c[:-1] for c in columns], axis=0)) + 1
-            end = table.num_rows if batch is None else (new[-1] if len(new) else 0)  # the last group may go on
-            held = table.slice(end).to_batches()
-            if end:
-                bounds = np.concatenate([[0], new[new < end], [end]])
-                a, b = link(table.slice(0, end), bounds)
-                ids = np.asarray(table["doc_id"])
-                yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"])
-
-    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, "a long, b long").distinct()
+def _linked(rows: DataFrame, keys: list[str], link: Callable[[pa.Table, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """Links that ``link`` finds, as pairs of rows, inside the groups of equal ``keys``."""
 
+    def run(groups: Iterator[tuple[pa.Table, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        for table, bounds in groups:
+            ids = np.asarray(table["doc_id"])
+            yield pa.RecordBatch.from_arrays([pa.array(ids[rows]) for rows in link(table, bounds)], ["a", "b"])
 
-def _then_none(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
-    yield from batches
-    yield None
+    return by_group(rows, keys, run, "a long, b long").distinct()
 
 
 def _roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -235,7 +216,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     bands = F.array("band", F.col("band") + 1) if least < 1 else F.array("band")
     keys = lists.select("doc_id", "value", F.explode(bands).alias("band"))
     met = _blocks(keys, ["value", "band"], F.lit(1), LIST_BLOCK).join(distinct.select("doc_id", "n", "sketch"), "doc_id")
-    likely = components(_grouped(met, ["value", "band", "part"], _likely(least)))
+    likely = components(_linked(met, ["value", "band", "part"], _likely(least)))
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -248,7 +229,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     members = _blocks(members, ["root"], F.col("n"), GROUP_BLOCK).drop("n")
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(members, "doc_id")
     sets = texts.select("doc_id", "text", F.xxhash64("root", "part").alias("root")).mapInArrow(whole_sets, "doc_id long, root long, n long, shingles binary")
-    groups = components(_grouped(sets, ["root"], _similar(percent)))
+    groups = components(_linked(sets, ["root"], _similar(percent)))
 
     marks = ["n", "mark1", "mark2"]
     named = distinct.join(groups, distinct["doc_id"] == groups["node"], "left").select(*marks, F.coalesce("root", "doc_id").alias("component_id"))

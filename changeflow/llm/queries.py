@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from changeflow.llm.contamination import contamination
 from changeflow.llm.near_duplicates import near_duplicates as group_near_duplicates
 from changeflow.llm.packing import pack
+from changeflow.llm.repeats import without_repeats
 from changeflow.llm.repetition import repetition
 from changeflow.llm.reputation import judge_urls, readable
 from changeflow.llm.token_counts import token_counts
@@ -75,3 +76,10 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate group of each document, by 85 % similarity of 3-word shingles; its first document is kept."""
     groups = group_near_duplicates(load(spark, root, "documents"), size=3, percent=85)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without the 200-byte strings that also occur elsewhere."""
+    cut = without_repeats(load(spark, root, "documents").select("doc_id", "text"))
+    size = F.length("kept") + F.col("n_removed")
+    return cut.select("doc_id", size.alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
