@@ -107,29 +107,30 @@ def extents(lefts: list[bytes], rights: list[bytes], length: int) -> list[tuple[
 def _sort_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Tell proven repeats from stretches whose texts must be compared; rows come in order of group and hash.
 
-    Copies of a stretch are repeats.  A group is compared when it has different stretches and one of them
-    has no copy.  Of a group that goes on in the next batch only one row for each stretch is held.
+    Copies of a stretch are repeats; ``copied`` rows have one that may have gone elsewhere, and ``proven``
+    ones were given out before.  A group is compared when it has different stretches and one of them has
+    no copy.  Of a group that goes on in the next batch only one row for each stretch is held.
     """
     held = None
     for batch in then_none(batches):
         table = pa.Table.from_batches([b for b in (held, batch) if b is not None]) if held is not None or batch is not None else None
         if table is None or not table.num_rows:
             continue
-        group, hashes, proven = (np.asarray(table[c]) for c in ("group", "hash", "proven"))
+        group, hashes, proven, copied = (np.asarray(table[c]) for c in ("group", "hash", "proven", "copied"))
         new_group = np.append(True, group[1:] != group[:-1])
         first = np.flatnonzero(new_group | np.append(True, hashes[1:] != hashes[:-1]))
         sizes = np.diff(np.append(first, len(group)))
-        copied = (sizes > 1) | np.logical_or.reduceat(proven, first)
+        copied = (sizes > 1) | np.logical_or.reduceat(proven | copied, first)
         found = np.repeat(copied, sizes) & ~proven
         of = np.cumsum(new_group)[first] - 1
         kinds, single = np.bincount(of), np.bincount(of, ~copied)
         compared = ((kinds > 1) & (single > 0))[of]
         open_ = of == of[-1] if batch is not None else np.zeros(len(of), bool)
         for rows, proof, compare in ((np.flatnonzero(found), True, False), (first[compared & ~open_], copied[compared & ~open_], True)):
-            part = table.take(pa.array(rows)).drop_columns(["proven"])
+            part = table.take(pa.array(rows)).drop_columns(["hash", "proven", "copied"])
             flags = [pa.array(np.broadcast_to(x, len(rows))) for x in (proof, compare)]
             yield from part.append_column("proven", flags[0]).append_column("compare", flags[1]).combine_chunks().to_batches()
-        held = table.take(pa.array(first[open_])).drop_columns(["proven"]).append_column("proven", pa.array(copied[open_]))
+        held = table.take(pa.array(first[open_])).drop_columns(["proven"]).append_column("proven", pa.array(copied[open_])).select(table.column_names)
         held = held.combine_chunks().to_batches()[0] if held.num_rows else None
 
 
@@ -146,8 +147,12 @@ def repeats(docs: DataFrame, length: int = 200) -> DataFrame:
         for batch in slices(batches, "text"):
             text, starts, ends, at, grams, hashes = anchors(*text_bytes(batch.column("text")), length)
             columns = [batch.column("doc_id").take(pa.array(text)), *(pa.array(x.astype(np.int32)) for x in (starts, ends - starts, at - starts))]
+            # Copies in one batch prove each other, so all but the first may go to any task: no anchor fills one.
+            _, first, kind, copies = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+            salt = np.where(first[kind] == np.arange(len(text)), 0, starts + 1).astype(np.int32)
             columns += [*(pa.array(x.view(np.int64)) for x in (grams, hashes)), pa.array(np.zeros(len(text), bool))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "size", "lead", "group", "hash", "proven"])
+            columns += [pa.array(copies[kind] > 1), pa.array(salt)]
+            yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in schema.split(", ")])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -170,9 +175,9 @@ def repeats(docs: DataFrame, length: int = 200) -> DataFrame:
             yield from pa.table(columns, ["group", "doc_id", "start", "end"]).take(found).combine_chunks().to_batches()
 
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    schema = "doc_id long, start int, size int, lead int, group long, hash long, proven boolean"
-    places = docs.mapInArrow(stretches, schema).repartition("group").sortWithinPartitions("group", "hash")
-    places = saved(places.mapInArrow(_sort_out, f"{schema}, compare boolean"), "stretches")
+    schema = "doc_id long, start int, size int, lead int, group long, hash long, proven boolean, copied boolean, salt int"
+    places = docs.mapInArrow(stretches, schema).repartition("group", "salt").drop("salt").sortWithinPartitions("group", "hash")
+    places = saved(places.mapInArrow(_sort_out, "doc_id long, start int, size int, lead int, group long, proven boolean, compare boolean"), "stretches")
 
     place = F.struct("group", "start", "size", "lead", "proven")
     asked = places.where("compare").groupBy("doc_id").agg(F.collect_list(place).alias("places"))
