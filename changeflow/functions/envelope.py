@@ -59,10 +59,31 @@ def table_of_topic(topic: str | Column = "topic") -> Column:
     return F.when(F.size(parts) == 3, F.element_at(parts, 3))
 
 
-def parse_payload(spec: TableSpec, text: str | Column = "str_data") -> Column:
-    """The payload struct of a change value, null unless the value is an object with an object payload."""
+def parse_envelopes(row_schema: T.StructType, text: str | Column = "str_data") -> Column:
+    """The envelopes in a change value: exactly one, unless the value is not a single JSON object.
+
+    Declared text fields are read as variants, which still tell text from numbers.
+    """
     t = F.col(text) if isinstance(text, str) else text
-    return F.from_json(t, envelope_schema(spec.row_schema)).getField("payload")
+    loose = T.StructType([T.StructField(f.name, T.VariantType() if f.dataType == T.StringType() else f.dataType) for f in row_schema])
+    return F.from_json(F.concat(F.lit("["), t, F.lit("]")), T.ArrayType(envelope_schema(loose)))
+
+
+def payload_of(envelopes: Column, row_schema: T.StructType) -> Column:
+    """The payload struct, null unless the value is an object with an object payload; mistyped fields are null."""
+    payload = F.when(F.size(envelopes) == 1, F.get(envelopes, F.lit(0)).getField("payload"))
+
+    def image(side: str) -> Column:
+        row, fields = payload.getField(side), []
+        for f in row_schema:
+            value = row.getField(f.name)
+            if f.dataType == T.StringType():
+                value = F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+            fields.append(value.alias(f.name))
+        return F.when(row.isNotNull(), F.struct(*fields)).alias(side)
+
+    rest = [payload.getField(name).alias(name) for name in ("op", "ts_ms")]
+    return F.when(payload.isNotNull(), F.struct(image("before"), image("after"), *rest))
 
 
 def image_of(payload: Column) -> Column:
@@ -88,7 +109,7 @@ def reject_reason(spec: TableSpec, payload: Column, image: Column) -> Column:
 
 
 def order_key(ts: str = "ts_ms", partition: str = "partition", offset: str = "offset") -> Column:
-    """Winner ordering: greatest change time (null lowest), then transport partition, then offset."""
+    """Winner ordering: greatest ``ts`` (null lowest), then transport partition, then offset."""
     return F.struct(
         F.col(ts).isNotNull().alias("has_ts"),
         F.col(ts).alias("ts"),

@@ -97,7 +97,7 @@ def sessions(clean: DataFrame, gap_ms: int = SESSION_GAP_MS, chunk_ms: int = TIM
     d = neighbor(d, ["user_id"], ["_us", "event_id"], ["_us"], chunk)
     starts = ~F.col("prev__exists") | ((F.col("_us") - F.col("prev__us")) > F.lit(gap_ms * 1000))
     d = d.withColumn("_start", F.when(starts, F.col("_us")))
-    d = running_max_before(d, ["user_id"], "_us", "_start", chunk, "_prior_start")
+    d = running_max_before(d, ["user_id"], ["_us", "event_id"], "_start", chunk, "_prior_start")
     d = d.withColumn("_session", F.greatest("_start", "_prior_start"))
     return d.groupBy("user_id", "_session").agg(
         F.min("ts").alias("session_start"),

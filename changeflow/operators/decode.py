@@ -8,6 +8,7 @@ Functions that report one row per position de-duplicate on a narrow projection i
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeflow.functions.envelope import (
-    envelope_schema,
     image_of,
-    parse_payload,
+    parse_envelopes,
+    payload_of,
     reject_reason,
     table_of_topic,
     utf8_text,
@@ -40,28 +41,34 @@ def decode_value(records: DataFrame) -> DataFrame:
 
 def registered_table(specs: dict[str, TableSpec], topic: str | Column = "topic") -> Column:
     """Name of the registered table a topic feeds, or null for malformed or unregistered topics."""
-    t = F.col(topic) if isinstance(topic, str) else topic
-    name = table_of_topic(t)
-    expr = F.lit(None).cast("string")
-    for spec in specs.values():
-        expr = F.when((t == F.lit(spec.topic)) & (name == F.lit(spec.name)), F.lit(spec.name)).otherwise(expr)
-    return expr
+    name = table_of_topic(topic)
+    return F.when(name.isin(*specs), name)
+
+
+def _to_any(specs: Iterable[str]) -> Column:
+    """Whether a topic ends like those of the tables; unlike its third part, Parquet can filter on that."""
+    return reduce(Column.__or__, (F.col("topic").endswith(f".{name}") for name in specs), F.lit(False))
 
 
 def route_by_topic(records: DataFrame, specs: dict[str, TableSpec]) -> DataFrame:
     """Label each non-tombstone record of a registered topic with its table name; others are left out."""
-    topics = [s.topic for s in specs.values()]
     return (
         drop_tombstones(records)
-        .where(F.col("topic").isin(*topics))
+        .where(_to_any(specs))
         .withColumn("table_name", registered_table(specs))
         .where(F.col("table_name").isNotNull())
     )
 
 
 def table_records(records: DataFrame, spec: TableSpec) -> DataFrame:
-    """Non-tombstone records of one table's topic; the filter reaches the Parquet scan."""
-    return records.where((F.col("topic") == F.lit(spec.topic)) & F.col("value").isNotNull())
+    """Non-tombstone records of one table, whatever the topic's prefix; the filter reaches the Parquet scan."""
+    return drop_tombstones(records).where(_to_any([spec.name]) & (table_of_topic() == spec.name))
+
+
+def _parse(base: DataFrame, row_schema: T.StructType) -> DataFrame:
+    """Add ``_payload``; each generator keeps what stands above it from copying the parse."""
+    parsed = base.select("*", F.explode(F.array(parse_envelopes(row_schema))).alias("_envelopes"))
+    return parsed.select("*", F.explode(F.array(payload_of(F.col("_envelopes"), row_schema))).alias("_payload")).drop("_envelopes")
 
 
 def decode(records: DataFrame, spec: TableSpec, keep_raw: bool = False) -> DataFrame:
@@ -81,7 +88,7 @@ def decode(records: DataFrame, spec: TableSpec, keep_raw: bool = False) -> DataF
     )
     # The value is parsed once, inside a one-element generator: filters on fields derived from
     # the payload stay above it instead of being pushed down with the parse copied into them.
-    parsed = base.select("*", F.explode(F.array(parse_payload(spec, "str_data"))).alias("_payload"))
+    parsed = _parse(base, spec.row_schema)
     payload = F.col("_payload")
     image = image_of(payload)
     cols = [
@@ -127,10 +134,9 @@ def decode_all(records: DataFrame, specs: dict[str, TableSpec], keep_raw: bool =
     row = union_row_schema(specs)
     if row is None or not specs:
         return None
-    topics = [s.topic for s in specs.values()]
     base = (
         drop_tombstones(records)
-        .where(F.col("topic").isin(*topics))
+        .where(_to_any(specs))
         .select(
             registered_table(specs).alias("table_name"),
             "topic",
@@ -141,8 +147,7 @@ def decode_all(records: DataFrame, specs: dict[str, TableSpec], keep_raw: bool =
         )
         .where(F.col("table_name").isNotNull())
     )
-    schema = envelope_schema(row)
-    parsed = base.select("*", F.explode(F.array(F.from_json("str_data", schema).getField("payload"))).alias("_payload"))
+    parsed = _parse(base, row)
     payload = F.col("_payload")
     image = image_of(payload)
     reason = key = part = None
@@ -197,10 +202,9 @@ def rejects(records: DataFrame, specs: dict[str, TableSpec]) -> DataFrame:
     ``topic`` rejects are records of malformed or unregistered topics; the rest come from the
     table decoders.  ``raw`` is the value as UTF-8 text.
     """
-    topics = [s.topic for s in specs.values()]
     other = (
         drop_tombstones(records)
-        .where(~F.col("topic").isin(*topics) if topics else F.lit(True))
+        .where(registered_table(specs).isNull())
         .select("topic", "partition", "offset", F.lit("topic").alias("reason"), utf8_text("value").alias("raw"))
     )
     cols = ["topic", "partition", "offset", "reason", F.col("str_data").alias("raw")]

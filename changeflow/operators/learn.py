@@ -33,8 +33,8 @@ def _assign(features: DataFrame, centers: list[list[float]]) -> DataFrame:
     ).drop("_best")
 
 
-def kmeans_segments(features: DataFrame, k: int = 5, max_rounds: int = 200) -> DataFrame:
-    """Lloyd iterations to a fixed point: assignments and centroid means agree, no segment empty.
+def kmeans_segments(features: DataFrame, k: int = 5, tolerance: float = 1e-7) -> DataFrame:
+    """Lloyd iterations until no centroid moves by more than ``tolerance`` and no segment is empty.
 
     Only the k centroids (k x 5 numbers) travel to the driver per round; assignment and centroid
     means are distributed aggregations.  Initial centres are chosen farthest-first from the
@@ -50,7 +50,7 @@ def kmeans_segments(features: DataFrame, k: int = 5, max_rounds: int = 200) -> D
             d = _assign(features, centers)
             far = d.orderBy(F.desc("_dist"), "user_id").select(*SHARE_COLUMNS).first()
             centers.append(list(far))
-        for _ in range(max_rounds):
+        while True:
             assigned = _assign(features, centers)
             stats = assigned.groupBy("segment").agg(*[F.avg(c).alias(c) for c in SHARE_COLUMNS]).collect()
             means = {r["segment"]: [r[c] for c in SHARE_COLUMNS] for r in stats}
@@ -64,10 +64,8 @@ def kmeans_segments(features: DataFrame, k: int = 5, max_rounds: int = 200) -> D
             new_centers = [means[i] for i in range(k)]
             moved = max(abs(a - b) for ca, cb in zip(new_centers, centers) for a, b in zip(ca, cb))
             centers = new_centers
-            if moved <= 1e-12:
+            if moved <= tolerance:
                 break
-        else:
-            raise RuntimeError("k-means did not reach a fixed point")
         result = _assign(features, centers).select(
             "user_id", F.col("segment").cast("int").alias("segment"), *SHARE_COLUMNS
         )

@@ -1,7 +1,7 @@
 """Keyed reduction: the winning change per record identity, upserts and live rows.
 
-The winner per identity is the change with the greatest ``ts_ms`` (null lowest), then transport
-partition, then offset.  It is computed as a grouped ``max_by`` over an ordering struct, which
+The winner per identity is the change with the greatest value of the table's order column, by default
+``ts_ms`` (null lowest), then transport partition, then offset.  It is computed as a grouped ``max_by`` over an ordering struct, which
 Spark runs as a partial aggregate in every map task before the shuffle: a key that holds a third
 of all changes reaches the shuffle as one row per map task, so hot keys do not skew the merge.
 Delete markers are kept as winners, so an older update can never revive a deleted row, whatever
@@ -17,16 +17,16 @@ from changeflow.functions.envelope import order_key
 from changeflow.spec import TableSpec
 
 
-def latest(changes: DataFrame, identity: list[str], carry: list[str]) -> DataFrame:
+def latest(changes: DataFrame, identity: list[str], carry: list[str], order: str = "ts_ms") -> DataFrame:
     """One row per identity: the ``carry`` columns of its winning change.
 
-    ``changes`` must have ``ts_ms``, ``partition`` and ``offset`` (the ordering); they may also be
-    listed in ``carry``.
+    ``changes`` must have the ``order`` column, ``partition`` and ``offset`` (the ordering); they may
+    also be listed in ``carry``.
     """
     carry = [c for c in carry if c not in identity]
     return (
         changes.groupBy(*identity)
-        .agg(F.max_by(F.struct(*carry), order_key()).alias("_w"))
+        .agg(F.max_by(F.struct(*carry), order_key(order)).alias("_w"))
         .select(*identity, *[F.col("_w").getField(c).alias(c) for c in carry])
     )
 
@@ -39,7 +39,7 @@ def state_columns(spec: TableSpec) -> list[str]:
 def latest_state(changes: DataFrame, spec: TableSpec, extra: tuple[str, ...] = ()) -> DataFrame:
     """Winning change per identity with delete markers, in stored-state columns."""
     cols = state_columns(spec) + [c for c in extra if c not in state_columns(spec)]
-    return latest(changes, spec.identity, cols).select(*cols)
+    return latest(changes, spec.identity, cols, spec.order_by).select(*cols)
 
 
 def live(state: DataFrame) -> DataFrame:
@@ -63,5 +63,5 @@ def upsert(state: DataFrame, batch: DataFrame, spec: TableSpec, extra: tuple[str
     keys = spec.identity
     untouched = state.join(batch_state.select(*keys), keys, "left_anti")
     touched = state.join(batch_state.select(*keys), keys, "left_semi")
-    merged = latest(touched.select(*cols).unionByName(batch_state.select(*cols)), keys, cols)
+    merged = latest(touched.select(*cols).unionByName(batch_state.select(*cols)), keys, cols, spec.order_by)
     return untouched.select(*cols).unionByName(merged.select(*cols))

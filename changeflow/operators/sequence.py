@@ -24,6 +24,13 @@ def offset_chunk(offset: str, width: int) -> Column:
     return F.floor(F.col(offset) / F.lit(width)).cast("bigint")
 
 
+def _join_chunks(rows: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
+    """Add each chunk's summary to its rows; null keys are keys like any other."""
+    names = {c: f"_of_{c}" for c in [*keys, "_chunk"]}
+    same = [F.col(c).eqNullSafe(F.col(own)) for c, own in names.items()]
+    return rows.join(summary.withColumnsRenamed(names), same, "left").drop(*names.values())
+
+
 def neighbor(
     df: DataFrame,
     keys: list[str],
@@ -49,7 +56,7 @@ def neighbor(
     summary = d.groupBy(*keys, "_chunk").agg(pick(F.struct(*carry), F.struct(*order)).alias("_boundary"))
     w_chunks = Window.partitionBy(*keys).orderBy(F.col("_chunk").asc() if forward else F.col("_chunk").desc())
     summary = summary.select(*keys, "_chunk", F.lag("_boundary").over(w_chunks).alias("_across"))
-    d = d.join(summary, [*keys, "_chunk"], "left")
+    d = _join_chunks(d, summary, keys)
     cols = [c for c in d.columns if c not in ("_across", "_edge", "_chunk") and not c.startswith(prefix)]
     out = [F.col(c) for c in cols]
     for c in carry:
@@ -59,14 +66,14 @@ def neighbor(
 
 
 def running_max_before(
-    df: DataFrame, keys: list[str], order: str, value: str, chunk: Column, out: str
+    df: DataFrame, keys: list[str], order: str | list[str], value: str, chunk: Column, out: str
 ) -> DataFrame:
     """Add ``out``: the greatest ``value`` among earlier rows of the key (by ``order``), or null."""
     d = df.withColumn("_chunk", chunk)
-    w_in = Window.partitionBy(*keys, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    w_in = Window.partitionBy(*keys, "_chunk").orderBy(*([order] if isinstance(order, str) else order)).rowsBetween(Window.unboundedPreceding, -1)
     d = d.withColumn("_in_chunk", F.max(value).over(w_in))
     summary = d.groupBy(*keys, "_chunk").agg(F.max(value).alias("_chunk_max"))
     w_chunks = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(*keys, "_chunk", F.max("_chunk_max").over(w_chunks).alias("_before_chunk"))
-    d = d.join(summary, [*keys, "_chunk"], "left")
+    d = _join_chunks(d, summary, keys)
     return d.withColumn(out, F.greatest("_in_chunk", "_before_chunk")).drop("_chunk", "_in_chunk", "_before_chunk")

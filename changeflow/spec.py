@@ -19,9 +19,6 @@ FIELD_TYPES = {
 # Column names the change rows add next to the source columns.
 RESERVED_COLUMNS = ("op", "ts_ms", "_is_deleted")
 
-# The definitions are configuration, read once on the driver; this bounds what that may hold.
-MAX_SPECS = 10_000
-
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -92,11 +89,8 @@ def load_specs(specs_df: DataFrame, validate: bool = True) -> dict[str, TableSpe
         from changeflow.operators.specs import spec_problems
 
         specs_df = spec_problems(specs_df).where("valid")
-    rows = specs_df.limit(MAX_SPECS + 1).collect()
-    if len(rows) > MAX_SPECS:
-        raise ValueError(f"more than {MAX_SPECS} table definitions")
     specs = {}
-    for row in rows:
+    for row in specs_df.collect():
         spec = spec_from_row(row)
         specs[spec.name] = spec
     return specs

@@ -198,13 +198,13 @@ class MirrorTable:
 
     def _merged_sql(self, sources: str) -> str:
         cols = [*self.spec.columns, "op", "ts_ms", "_is_deleted"]
-        keys = ", ".join(f"`{k}`" for k in self.spec.identity)
+        keys, order = ", ".join(f"`{k}`" for k in self.spec.identity), self.spec.order_by
         carry = ", ".join(f"`{c}`" for c in cols if c not in self.spec.identity)
         picked = ", ".join(f"_w.`{c}` AS `{c}`" for c in cols if c not in self.spec.identity)
         out = ", ".join(f"`{c}`" for c in [*self.spec.columns, "op", "ts_ms"])
         return f"""SELECT {out} FROM (
   SELECT {keys}, {picked} FROM (
-    SELECT {keys}, max_by(struct({carry}), struct(ts_ms IS NOT NULL, ts_ms, `partition`, `offset`)) AS _w
+    SELECT {keys}, max_by(struct({carry}), struct(`{order}` IS NOT NULL, `{order}`, `partition`, `offset`)) AS _w
     FROM ({sources}) GROUP BY {keys}))
 WHERE NOT _is_deleted"""
 
@@ -325,7 +325,7 @@ WHERE NOT _is_deleted"""
             tagged = old_for_keys.select(*state_cols, F.lit(False).alias("_from_commit")).unionByName(
                 batch.select(*state_cols, F.lit(True).alias("_from_commit"))
             )
-            winners = merge.latest(tagged, ident, [*state_cols, "_from_commit"]).persist()
+            winners = merge.latest(tagged, ident, [*state_cols, "_from_commit"], self.spec.order_by).persist()
             cached.append(winners)
             merged = winners.select(*state_cols)
             self._commit_document(old_for_keys, winners, commit_id)
@@ -422,7 +422,7 @@ WHERE NOT _is_deleted"""
         h = batches[-1]
         cols = [f.name for f in self.log_schema().fields]
         old = log.where(F.col("_batch_id") <= F.lit(h))
-        kept = merge.latest(old, self.spec.identity, cols).select(*cols)
+        kept = merge.latest(old, self.spec.identity, cols, self.spec.order_by).select(*cols)
         pruned = kept.unionByName(log.where(F.col("_batch_id") > F.lit(h)).select(*cols))
         path = f"{self.root}/{self._next_version('log')}"
         pruned.write.mode("errorifexists").partitionBy("_commit").parquet(path)

@@ -166,9 +166,9 @@ class WindowedClickCounts:
             earlier = F.max("_max").over(w)
             if prev_max is not None:
                 earlier = F.greatest(earlier, F.lit(prev_max).cast("timestamp"))
-            # One row per arrival batch of this micro-batch: a bounded side.
+            # One row per arrival batch of this micro-batch.
             marks = per_batch.select("batch_id", (earlier - self.delay).alias("_wm"))
-            on_time = rows.join(F.broadcast(marks), "batch_id").where(F.col("_wm").isNull() | (F.col("ts") >= F.col("_wm")))
+            on_time = rows.join(marks, "batch_id").where(F.col("_wm").isNull() | (F.col("ts") >= F.col("_wm")))
             first = on_time.groupBy("event_id").agg(F.min_by(F.struct("ts", "event_type"), F.struct("batch_id", "ts")).alias("_e"))
             first = first.select("event_id", "_e.ts", "_e.event_type")
             if prev is not None:

@@ -16,7 +16,7 @@ def plan(df):
 
 def test_current_products_plan(spark, small):
     text = plan(mirror.products_current(spark, small))
-    assert "EqualTo(topic,shop.public.products)" in text and "IsNotNull(value)" in text
+    assert "StringEndsWith(topic,.products)" in text and "IsNotNull(value)" in text
     read = [line for line in text.splitlines() if line.startswith("ReadSchema")]
     assert read and all("key" not in line and "timestampType" not in line for line in read)
     assert "partial_max_by" in text
