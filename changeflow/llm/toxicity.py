@@ -30,6 +30,7 @@ IDENTITY_GROUPS = (
     ("old", "young"),
 )
 BITS = 20
+BLOCK_TEXTS = 1000
 #: Bytes of a word's beginning that are features besides the whole word.
 BEGINNINGS = (4, 5)
 
@@ -82,17 +83,22 @@ def learn(
 
     ``lasso`` shrinks weights to 0, so long texts don't gather a score from many harmless words.
     """
-    known, at = np.unique(features, return_inverse=True)
-    rows = np.repeat(np.arange(len(toxic)), np.diff(bounds))
-    place = np.full(1 << BITS, -1)
+    known = np.flatnonzero(np.bincount(features, minlength=1 << BITS))
+    place = np.full(1 << BITS, -1, np.int32)
     place[known] = np.arange(len(known))
+    # Blocks of texts keep what a step needs small beside the features themselves.
+    blocks = [(a, min(a + BLOCK_TEXTS, len(toxic))) for a in range(0, len(toxic), BLOCK_TEXTS)]
     swaps = [(place[a], place[b], n / len(toxic)) for a, b, n in _swaps(features, groups)]
     rate = np.clip(toxic.mean() if len(toxic) else 0.0, 1e-3, 1 - 1e-3)
     w, bias = np.zeros(len(known) + 1), float(np.log(rate / (1 - rate)))  # the last weight is that of unknown features
     seen = np.full(len(w), 1e-8)
     for _ in range(steps if len(toxic) else 0):
-        error = 1 / (1 + np.exp(-np.clip(np.bincount(rows, w[at], len(toxic)) + bias, -40, 40))) - toxic
-        slope = np.append(np.bincount(at, error[rows], len(known)) / len(toxic), 0.0)
+        slope, wrong = np.zeros(len(w)), 0.0
+        for a, b in blocks:
+            at, rows = place[features[bounds[a] : bounds[b]]], np.repeat(np.arange(b - a), np.diff(bounds[a : b + 1]))
+            error = 1 / (1 + np.exp(-np.clip(np.bincount(rows, w[at], b - a) + bias, -40, 40))) - toxic[a:b]
+            slope[:-1] += np.bincount(at, error[rows], len(known)) / len(toxic)
+            wrong += error.sum() / len(toxic)
         for a, b, share in swaps:
             change = 2 * fairness * share * (w[a].sum() - w[b].sum())
             np.add.at(slope, a, change)
@@ -102,7 +108,7 @@ def learn(
         pace = 0.3 / np.sqrt(seen)
         w -= pace * slope
         w = np.sign(w) * np.maximum(np.abs(w) - pace * lasso, 0)
-        bias -= 0.3 * error.mean()
+        bias -= 0.3 * wrong
     weights = np.zeros(1 << BITS, np.float32)
     weights[known] = w[:-1]
     return ToxicityModel(weights, bias)
