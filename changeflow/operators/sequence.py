@@ -77,3 +77,15 @@ def running_max_before(
     summary = summary.select(*keys, "_chunk", F.max("_chunk_max").over(w_chunks).alias("_before_chunk"))
     d = _join_chunks(d, summary, keys)
     return d.withColumn(out, F.greatest("_in_chunk", "_before_chunk")).drop("_chunk", "_in_chunk", "_before_chunk")
+
+
+def running_sum(df: DataFrame, keys: list[str], order: list[str], value: str, chunk: Column, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the rows of the key up to and with this one (by ``order``)."""
+    d = df.withColumn("_chunk", chunk)
+    w_in = Window.partitionBy(*keys, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    d = d.withColumn("_in_chunk", F.sum(value).over(w_in))
+    summary = d.groupBy(*keys, "_chunk").agg(F.sum(value).alias("_chunk_sum"))
+    w_chunks = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(*keys, "_chunk", F.sum("_chunk_sum").over(w_chunks).alias("_before_chunk"))
+    d = _join_chunks(d, summary, keys)
+    return d.withColumn(out, F.col("_in_chunk") + F.coalesce("_before_chunk", F.lit(0))).drop("_chunk", "_in_chunk", "_before_chunk")
