@@ -31,8 +31,6 @@ from changeflow.storage.layout import clear_partitions, dir_column, dir_value, r
 
 LAST_FOLDED = "changeflow.last_folded_batch"
 LAST_FULL_COMMIT = "changeflow.last_folded_commit"
-# Above this many touched partitions, the touched set is applied as a semi-join, not a literal list.
-MAX_LITERAL_PARTITIONS = 1000
 
 
 class MirrorTable:
@@ -287,12 +285,20 @@ WHERE NOT _is_deleted"""
         cols = [F.col(self.part), bucket] if self.part else [bucket]
         return df.repartition(*cols)
 
+    def in_partitions(self, state: DataFrame, touched: DataFrame) -> DataFrame:
+        """Stored rows of the ``touched`` partitions; only their folders are read.
+
+        Directory values are never null, so the filter keeps them all.  It tells Spark that the join is
+        selective, which makes it prune the scan by the partitions found at run time.
+        """
+        return state.join(touched.where(F.col(self.part) >= ""), self.part, "left_semi")
+
     def fold(self, changes: DataFrame, commit_id: int) -> None:
         """Merge changes into the stored state, rewriting only the partitions they touch.
 
         Touched partitions are those of the changes' winners plus those holding the changed keys
         now; a partition left without rows (all its keys moved away) is cleared.  Untouched
-        partitions keep their files.
+        partitions keep their files.  A table without partitions is written anew as a whole.
         """
         spec, part = self.spec, self.part
         ident = spec.identity
@@ -312,11 +318,8 @@ WHERE NOT _is_deleted"""
                 homes = state.select(*ident, part).join(keys, ident, "left_semi").select(part)
                 touched_df = batch.select(part).unionByName(homes).distinct().persist()
                 cached.append(touched_df)
-                if touched_df.count() <= MAX_LITERAL_PARTITIONS:
-                    touched = [r[0] for r in touched_df.collect()]
-                    in_touched = state.where(F.col(part).isin(touched))
-                else:
-                    in_touched = state.join(touched_df, part, "left_semi")
+                touched_df.count()  # once its size is known, the scans below can be pruned with it
+                in_touched = self.in_partitions(state, touched_df)
             else:
                 in_touched = state
             # Full rows are read from the touched partitions only.
@@ -337,7 +340,11 @@ WHERE NOT _is_deleted"""
                 candidates = touched_df.join(merged.select(part).distinct(), part, "left_anti")
                 still = untouched_keys.join(candidates, part, "left_semi").select(part).distinct()
                 emptied = [r[0] for r in candidates.join(still, part, "left_anti").collect()]
-            replace_partitions(self._clustered(untouched_keys.unionByName(merged)), self.state_table)
+            rows = untouched_keys.unionByName(merged)
+            if part:
+                replace_partitions(self._clustered(rows), self.state_table)
+            else:
+                self._switch_state(rows)
         finally:
             for df in cached:
                 df.unpersist()
@@ -437,11 +444,18 @@ WHERE NOT _is_deleted"""
 
         The catalog table is switched to the new state only when it is complete.
         """
-        cols = [f.name for f in self.state_schema().fields]
         state = merge.latest_state(self.log(), self.spec, extra=("_batch_id",))
         if self.part:
             state = state.withColumn(self.part, dir_value(self.spec.partition_by))
         top, top_commit = self.log().agg(F.max("_batch_id"), F.max("_commit")).first()
+        self._switch_state(state)
+        self._set_last_folded(None if top is None else int(top), None if top_commit is None else int(top_commit))
+        self.refresh()
+
+    def _switch_state(self, state: DataFrame) -> None:
+        """Write the whole state to a new folder, and switch the catalog table to it once it is complete."""
+        cols = [f.name for f in self.state_schema().fields]
+        folded = self.last_folded(), self.last_full_commit()
         path = f"{self.root}/{self._next_version('state')}"
         tmp_name = f"{self.state_table}_rebuild"
         self.spark.sql(f"DROP TABLE IF EXISTS {tmp_name}")
@@ -451,8 +465,7 @@ WHERE NOT _is_deleted"""
         writer.bucketBy(self.spec.buckets, self.spec.key).saveAsTable(tmp_name)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.state_table}")
         self.spark.sql(f"ALTER TABLE {tmp_name} RENAME TO {self.state_table}")
-        self._set_last_folded(None if top is None else int(top), None if top_commit is None else int(top_commit))
-        self.refresh()
+        self._set_last_folded(*folded)
 
     def _next_version(self, kind: str) -> str:
         from changeflow.session import unique_suffix

@@ -1,7 +1,10 @@
 """Stored mirrored tables: partition moves, odd names, replays, modes, compaction, retention, rebuild."""
 
+import io
 import os
 import uuid
+from contextlib import redirect_stdout
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -118,3 +121,25 @@ def test_tombstone_only_batch_writes_nothing(spark, test_db, tmp_path):
     ingest.process(records(spark, [(P, 0, 1, None), (P, 0, 2, None)]), 0)
     assert all(t.log().count() == 0 and t.state().count() == 0 for t in ingest.tables.values())
     assert ingest.rejects().count() == 0
+
+
+@pytest.mark.parametrize("mode", ["cow", "mor"])
+def test_table_without_partitions_takes_several_commits(spark, test_db, tmp_path, mode):
+    spec = replace(PRODUCTS, partition_by="")
+    t = MirrorTable(spark, spec, str(tmp_path), name=f"t_{uuid.uuid4().hex[:8]}", database=test_db, mode=mode, compact_batches=2).create()
+    for batch, rows in enumerate((FEED[:3], FEED[3:5], FEED[5:])):
+        t.apply(_changes(spark, rows, batch), batch)
+    assert _rows(t.current()) == _expected(spark, FEED)
+    assert t.last_folded() == (2 if mode == "cow" else 1)
+
+
+def test_fold_reads_only_touched_partitions(spark, test_db, tmp_path):
+    t = _table(spark, test_db, tmp_path)
+    t.apply(_changes(spark, FEED[:3], 0), 0)
+    touched = spark.createDataFrame([("b",)], "part_name string").persist()
+    touched.count()
+    found, text = t.in_partitions(t.state_files(), touched), io.StringIO()
+    with redirect_stdout(text):
+        found.explain("formatted")
+    assert "dynamicpruning" in text.getvalue()
+    assert [r.id for r in found.collect()] == [3]
