@@ -55,3 +55,9 @@ def run_folder(spark: SparkSession, label: str) -> str:
 
 def unique_suffix() -> str:
     return uuid.uuid4().hex[:10]
+
+
+def delete_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller made itself in this run."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -2,9 +2,9 @@
 
 For a table ``t`` registered under catalog name ``n`` and a base folder ``B``:
 
-- ``n__log`` at ``B/t/log``: decoded valid changes with their ``_batch_id``, partitioned by
-  ``_commit`` (one partition per micro-batch commit).  Every commit is written here first,
-  replacing its own partition, so a replayed batch never duplicates rows.
+- ``n__log`` at ``B/t/log``: decoded valid changes, partitioned by ``_batch_id`` and, within a batch,
+  by the ``_commit`` that brought them.  Every commit is written here first and replaces only what
+  it wrote before, so a replayed batch never duplicates rows.  History and state read it from here.
 - ``n__state`` at ``B/t/state``: the winning change per record identity, delete markers
   included, partitioned by the directory value of the partition column and bucketed on the key.
   Copy-on-write folds every batch into it; merge-on-read only on compaction.  Table properties
@@ -25,19 +25,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from changeflow.functions.envelope import POSITION
 from changeflow.operators import merge
+from changeflow.session import delete_folder, unique_suffix
 from changeflow.spec import TableSpec
 from changeflow.storage.layout import clear_partitions, dir_column, dir_value, replace_partitions
 
 LAST_FOLDED = "changeflow.last_folded_batch"
 LAST_FULL_COMMIT = "changeflow.last_folded_commit"
+# Log rows of one batch are dealt to files by spans of this many offsets.
+OFFSETS_PER_FILE = 1_000_000
 
 
 class MirrorTable:
     """One mirrored table: its change log, stored state, history, commit documents and views.
 
     ``mode`` is ``"cow"`` (fold every commit into the state) or ``"mor"`` (append to the log and
-    compact once ``compact_batches`` commits and ``compact_bytes`` log bytes are pending).
+    compact once ``compact_batches`` commits and ``compact_bytes`` log bytes are pending).  With
+    ``keep_batches`` every commit ends by pruning the log to what that many batches need.
     """
 
     def __init__(
@@ -50,6 +55,7 @@ class MirrorTable:
         mode: str | None = None,
         compact_batches: int = 5,
         compact_bytes: int = 1000,
+        keep_batches: int | None = None,
     ):
         mode = mode or spec.mode
         if mode not in ("cow", "mor"):
@@ -62,6 +68,8 @@ class MirrorTable:
         self.root = f"{base.rstrip('/')}/{spec.name}"
         self.compact_batches = compact_batches
         self.compact_bytes = compact_bytes
+        self.keep_batches = keep_batches
+        self._made: dict[str, str] = {}  # current log and state folders, where this object wrote them
         self.part = dir_column(spec.partition_by) if spec.partition_by else None
 
     # ----- names and schemas -----------------------------------------------------------------
@@ -151,10 +159,11 @@ class MirrorTable:
         self._set_last_folded(None, None)
         self.spark.createDataFrame([], self.log_schema()).write.format("parquet").option(
             "path", f"{self.root}/log"
-        ).partitionBy("_commit").saveAsTable(self.log_table)
+        ).partitionBy("_batch_id", "_commit").saveAsTable(self.log_table)
         self.spark.createDataFrame([], self.history_schema()).write.format("parquet").option(
             "path", f"{self.root}/history"
         ).partitionBy("_commit").saveAsTable(self.history_table)
+        self._made = {kind: f"{self.root}/{kind}" for kind in ("log", "state")}
         self.register_views()
         return self
 
@@ -256,21 +265,28 @@ WHERE NOT _is_deleted"""
         return self.log().where(self._pending_filter())
 
     # ----- writes ----------------------------------------------------------------------------
+    @staticmethod
+    def _by_batch(rows: DataFrame) -> DataFrame:
+        """Log rows dealt so that each batch gets few files, and a large batch several tasks."""
+        span = F.floor(F.col("offset") / OFFSETS_PER_FILE)
+        return rows.withColumn("_span", span).repartition("_batch_id", "_span")
+
     def append_log(self, changes: DataFrame, commit_id: int) -> None:
-        """Write a commit's changes (with ``_batch_id``) to the log, replacing its own partition.
+        """Write a commit's changes (with ``_batch_id``) to the log, replacing what it wrote before.
 
-        Copies of one delivered record share a position; they are written once.
+        Copies of one delivered record share a position; they are written once.  They meet in the
+        task that writes their batch, so the rows are shuffled once for both.
         """
-        rows = changes.dropDuplicates(["partition", "offset"]).withColumn("_commit", F.lit(commit_id).cast("bigint"))
+        rows = self._by_batch(changes).dropDuplicates(["_batch_id", "_span", *POSITION])
+        rows = rows.withColumn("_commit", F.lit(commit_id).cast("bigint"))
         replace_partitions(rows.select(*[f.name for f in self.log_schema().fields]), self.log_table)
         self.spark.catalog.refreshTable(self.log_table)
 
     def write_history(self, changes: DataFrame, commit_id: int) -> None:
-        """Per batch and partition value: upserts, deletes and the ts_ms range of the changes."""
+        """Per batch and partition value: upserts, deletes and the ts_ms range of the logged changes."""
         spec = self.spec
         pv = F.col(spec.partition_by).cast("string") if spec.partition_by else F.lit(None).cast("string")
-        rows = changes.dropDuplicates(["partition", "offset"])
-        hist = rows.groupBy("_batch_id", pv.alias("partition_value")).agg(
+        hist = changes.groupBy("_batch_id", pv.alias("partition_value")).agg(
             F.count(F.when(~F.col("_is_deleted"), 1)).alias("upserts"),
             F.count(F.when(F.col("_is_deleted"), 1)).alias("deletes"),
             F.min("ts_ms").alias("min_ts_ms"),
@@ -358,17 +374,24 @@ WHERE NOT _is_deleted"""
         write_commit_documents(stats, f"{self.commits_path}/commit={commit_id}")
 
     def apply(self, changes: DataFrame, commit_id: int) -> None:
-        """Apply one commit of valid changes (with ``_batch_id``): log first, then fold or compact."""
+        """Apply one commit of valid changes (with ``_batch_id``): log first, then fold or compact.
+
+        Changes are decoded once, on their way into the log; all that follows reads what was written.
+        """
         self.append_log(changes, commit_id)
-        self.write_history(changes, commit_id)
+        written = self.log().where(F.col("_commit") == F.lit(commit_id))
+        top = written.agg(F.max("_batch_id")).first()[0]
+        if top is None:
+            return
+        self.write_history(written, commit_id)
         if self.mode == "cow":
-            top = changes.agg(F.max("_batch_id")).first()[0]
-            if top is not None:
-                self.fold(changes, commit_id)
-                last = self.last_folded()
-                self._set_last_folded(int(top) if last is None else max(last, int(top)), commit_id)
+            self.fold(written, commit_id)
+            last = self.last_folded()
+            self._set_last_folded(int(top) if last is None else max(last, int(top)), commit_id)
         else:
             self.maybe_compact(commit_id)
+        if self.keep_batches:
+            self.retain(self.keep_batches)
         self.refresh()
 
     def pending_commits(self) -> int:
@@ -417,7 +440,8 @@ WHERE NOT _is_deleted"""
         With ``h`` the oldest kept batch, rows of batches up to ``h`` shrink to the winner per
         identity among them; later rows all stay.  Winning changes are never dropped, so the log
         still folds to the same state.  The pruned log is written to a new folder and the catalog
-        table is switched to it only once it is complete.
+        table is switched to it only once it is complete.  The old folder is then deleted if this
+        object made it; one left by an earlier process stays.
         """
         log = self.log()
         batches = [
@@ -432,11 +456,12 @@ WHERE NOT _is_deleted"""
         kept = merge.latest(old, self.spec.identity, cols, self.spec.order_by).select(*cols)
         pruned = kept.unionByName(log.where(F.col("_batch_id") > F.lit(h)).select(*cols))
         path = f"{self.root}/{self._next_version('log')}"
-        pruned.write.mode("errorifexists").partitionBy("_commit").parquet(path)
+        self._by_batch(pruned).drop("_span").write.mode("errorifexists").partitionBy("_batch_id", "_commit").parquet(path)
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.log_schema().fields)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.log_table}")
-        self.spark.sql(f"CREATE TABLE {self.log_table} ({ddl}) USING parquet PARTITIONED BY (_commit) LOCATION '{path}'")
+        self.spark.sql(f"CREATE TABLE {self.log_table} ({ddl}) USING parquet PARTITIONED BY (_batch_id, _commit) LOCATION '{path}'")
         self.spark.sql(f"ALTER TABLE {self.log_table} RECOVER PARTITIONS")
+        self._replaced("log", path)
         self.refresh()
 
     def rebuild_state(self) -> None:
@@ -466,10 +491,15 @@ WHERE NOT _is_deleted"""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.state_table}")
         self.spark.sql(f"ALTER TABLE {tmp_name} RENAME TO {self.state_table}")
         self._set_last_folded(*folded)
+        self._replaced("state", path)
 
-    def _next_version(self, kind: str) -> str:
-        from changeflow.session import unique_suffix
+    def _replaced(self, kind: str, path: str) -> None:
+        """Delete the folder that ``path`` takes the place of, if this object made it."""
+        old, self._made[kind] = self._made.get(kind), path
+        if old:
+            delete_folder(self.spark, old)
 
+    def _next_version(self, kind: str) -> str:
         return f"{kind}-{unique_suffix()}"
 
 
