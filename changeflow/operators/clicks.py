@@ -57,7 +57,9 @@ def clean_events(raw: DataFrame) -> DataFrame:
 
 
 def click_rejects(raw: DataFrame) -> DataFrame:
-    return typed(raw).where(F.col("reason").isNotNull()).select("event_id", "batch_id", "reason")
+    """Raw clicks that fail the checks, as they came, with the reason."""
+    reason = fc.reject_reason(fc.parse_timestamp("timestamp"), fc.event_type("event_type"))
+    return raw.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
 def with_page(df: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
 """Click streams: clean ingest with de-duplication, and windowed counts under a watermark.
 
-Raw click batches arrive as JSON-lines files.  Both jobs are ``foreachBatch`` streams whose
-writes are keyed by the micro-batch id, so a restart replays at most one batch and adds nothing
-twice.
+Clicks arrive in batches with ascending numbers.  Both jobs are ``foreachBatch`` streams whose writes
+are keyed by the micro-batch id, so a restart replays at most one micro-batch and adds nothing twice.
 """
 
 from __future__ import annotations
@@ -12,43 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeflow.operators import clicks as oc
-from changeflow.sources.feeds import FILES_PER_SLICE
 from changeflow.sources.clicks import CLICK_SCHEMA
 from changeflow.storage.layout import replace_partitions
 
 RAW_SCHEMA = T.StructType([*CLICK_SCHEMA.fields, T.StructField("batch_id", T.IntegerType())])
-WATERMARK_DELAY = "10 minutes"
 WINDOW = "5 minutes"
 
 
-def write_click_feed(raw: DataFrame, folder: str, slices: int = 6, files_per_slice: int = FILES_PER_SLICE) -> str:
-    """Write raw clicks as JSON-lines files, ``slices`` spans of batch numbers in order.
-
-    Each slice is up to ``files_per_slice`` files, one task each.  Slices are written one after
-    another, so file modification times follow batch order and a file stream reads them in
-    arrival order.
-    """
-    lo, hi = raw.agg(F.min("batch_id"), F.max("batch_id")).first()
-    lo, hi = (0, 0) if lo is None else (lo, hi)
-    width = (hi - lo) // slices + 1
-    sliced = raw.withColumn("_slice", F.floor((F.col("batch_id") - F.lit(lo)) / F.lit(width)).cast("int"))
-    for s in range(slices):
-        part = sliced.where(F.col("_slice") == s).select(*[f.name for f in RAW_SCHEMA.fields])
-        part.repartition(files_per_slice).write.mode("overwrite").option("ignoreNullFields", "false").json(
-            f"{folder}/slice={s:05d}"
-        )
-    return folder
-
-
-def click_stream(spark: SparkSession, folder: str, files_per_trigger: int = FILES_PER_SLICE) -> DataFrame:
-    return (
-        spark.readStream.schema(RAW_SCHEMA)
-        .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", str(files_per_trigger))
-        .json(folder)
-    )
-
-
 CLEAN_SCHEMA = T.StructType(
     [
         T.StructField("event_id", T.StringType()),
@@ -60,21 +29,21 @@ CLEAN_SCHEMA = T.StructType(
         T.StructField("country", T.StringType()),
         T.StructField("batch_id", T.IntegerType()),
         T.StructField("event_date", T.DateType()),
+        T.StructField("_commit", T.LongType()),
     ]
 )
 REJECT_SCHEMA = T.StructType(
-    [
-        T.StructField("event_id", T.StringType()),
-        T.StructField("batch_id", T.IntegerType()),
-        T.StructField("reason", T.StringType()),
-        T.StructField("_commit", T.LongType()),
-    ]
+    [*RAW_SCHEMA.fields, T.StructField("reason", T.StringType()), T.StructField("_commit", T.LongType())]
 )
 OUTPUT_COLUMNS = ["event_id", "user_id", "event_type", "ts", "event_date", "session_id", "page_url", "country", "batch_id"]
 
 
 class ClickIngest:
-    """Clean click table partitioned by event date; one row per event_id, from its first batch."""
+    """Clean click table partitioned by event date; one row per event_id, the first to arrive.
+
+    A micro-batch adds only events that earlier ones have not stored, in partitions of its own.  Rows
+    that fail the checks are kept whole in the rejects table, with the reason.
+    """
 
     def __init__(self, spark: SparkSession, base: str, database: str = "default", name: str = "clicks"):
         self.spark = spark
@@ -84,59 +53,51 @@ class ClickIngest:
         self.checkpoint = f"{self.base}/_checkpoint"
 
     def open(self) -> "ClickIngest":
-        for table, schema, part, folder in (
-            (self.clean_table, CLEAN_SCHEMA, "event_date", "clean"),
-            (self.rejects_table, REJECT_SCHEMA, "_commit", "rejects"),
+        for table, schema, parts, folder in (
+            (self.clean_table, CLEAN_SCHEMA, ["event_date", "_commit"], "clean"),
+            (self.rejects_table, REJECT_SCHEMA, ["_commit"], "rejects"),
         ):
             if not self.spark.catalog.tableExists(table):
                 self.spark.createDataFrame([], schema).write.format("parquet").option(
                     "path", f"{self.base}/{folder}"
-                ).partitionBy(part).saveAsTable(table)
+                ).partitionBy(*parts).saveAsTable(table)
         return self
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            rejects = oc.click_rejects(batch).withColumn("_commit", F.lit(batch_id).cast("bigint"))
-            replace_partitions(rejects, self.rejects_table)
-            fresh = oc.clean_events(batch).persist()
-            dates = [r[0] for r in fresh.select("event_date").distinct().collect()]
-            if dates:
-                stored = self.spark.table(self.clean_table).where(F.col("event_date").isin(dates))
-                merged = oc.dedupe_first(stored.select(*oc.CLEAN_COLUMNS).unionByName(fresh.select(*oc.CLEAN_COLUMNS)))
-                replace_partitions(merged, self.clean_table)
-            fresh.unpersist()
-            for t in (self.clean_table, self.rejects_table):
-                self.spark.catalog.refreshTable(t)
-        finally:
-            batch.unpersist()
-
-    def run_until_caught_up(self, folder: str) -> None:
-        query = (
-            click_stream(self.spark, folder)
-            .writeStream.foreachBatch(self.process)
-            .option("checkpointLocation", self.checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
+        commit = F.lit(batch_id).cast("bigint")
+        replace_partitions(oc.click_rejects(batch).withColumn("_commit", commit), self.rejects_table)
+        stored = self.spark.table(self.clean_table).where(F.col("_commit") < commit).select("event_id")
+        fresh = oc.clean_events(batch).join(stored, "event_id", "left_anti").withColumn("_commit", commit)
+        replace_partitions(fresh.hint("rebalance", "event_date"), self.clean_table)
+        for t in (self.clean_table, self.rejects_table):
+            self.spark.catalog.refreshTable(t)
+
+    def run_until_caught_up(self, clicks: DataFrame) -> None:
+        """Take all clicks that ``clicks``, a stream, has now."""
+        _run(clicks, self.process, self.checkpoint)
 
     def clean(self) -> DataFrame:
         return self.spark.table(self.clean_table).select(*OUTPUT_COLUMNS)
 
+    def rejects(self) -> DataFrame:
+        return self.spark.table(self.rejects_table).drop("_commit")
+
+
+def _run(stream: DataFrame, process, checkpoint: str) -> None:
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()
+
 
 class WindowedClickCounts:
     """Counts of clean clicks per five-minute event-time window and event type.
 
     The watermark of arrival batch ``b`` is the greatest timestamp of earlier batches minus ten
     minutes; rows older than it are dropped, and an event_id already counted is dropped.  A
-    micro-batch may hold several arrival batches: their watermarks are computed from the
-    per-batch maxima (one row per batch) and the stored maximum of earlier micro-batches.
+    micro-batch may hold many arrival batches, and its last one may go on in the next.
 
-    State per micro-batch ``N`` is written under ``state/epoch=N``: the greatest timestamp so far,
-    and the ids counted whose timestamp is not yet below the watermark (older copies would be
-    dropped as late anyway, so the id set stays bounded).  Counts of newly accepted rows go to
-    ``counts/epoch=N``; the result sums them.
+    State per micro-batch ``N``: ``maxima/epoch=N`` has the greatest timestamp of each arrival batch so
+    far, one short row each.  ``ids/epoch=N`` has the counted ids that a later copy could still repeat
+    on time.  ``counts/epoch=N`` has the counts of newly accepted rows; the result sums them.
     """
 
     def __init__(self, spark: SparkSession, base: str, delay_ms: int = 10 * 60 * 1000):
@@ -147,63 +108,47 @@ class WindowedClickCounts:
 
     def _epochs(self) -> list[int]:
         jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.base}/meta")
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.base}/ids")
         fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         if not fs.exists(path):
             return []
-        names = [s.getPath().getName() for s in fs.listStatus(path)]
-        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("epoch="))
+        done = [s.getPath() for s in fs.listStatus(path)]
+        return sorted(int(p.getName().split("=", 1)[1]) for p in done if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
+
+    def _saved(self, df: DataFrame, kind: str, epoch: int) -> DataFrame:
+        path = f"{self.base}/{kind}/epoch={epoch}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def process(self, batch: DataFrame, epoch: int) -> None:
-        spark = self.spark
-        done = [e for e in self._epochs() if e < epoch]
-        prev = done[-1] if done else None
-        prev_max = spark.read.parquet(f"{self.base}/meta/epoch={prev}").first()["max_ts"] if prev is not None else None
-        rows = oc.typed(batch).where(F.col("reason").isNull()).select("event_id", "event_type", "ts", "batch_id").persist()
-        try:
-            per_batch = rows.groupBy("batch_id").agg(F.max("ts").alias("_max"))
-            w = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-            earlier = F.max("_max").over(w)
-            if prev_max is not None:
-                earlier = F.greatest(earlier, F.lit(prev_max).cast("timestamp"))
-            # One row per arrival batch of this micro-batch.
-            marks = per_batch.select("batch_id", (earlier - self.delay).alias("_wm"))
-            on_time = rows.join(marks, "batch_id").where(F.col("_wm").isNull() | (F.col("ts") >= F.col("_wm")))
-            first = on_time.groupBy("event_id").agg(F.min_by(F.struct("ts", "event_type"), F.struct("batch_id", "ts")).alias("_e"))
-            first = first.select("event_id", "_e.ts", "_e.event_type")
-            if prev is not None:
-                seen = spark.read.parquet(f"{self.base}/ids/epoch={prev}")
-                first = first.join(seen.select("event_id"), "event_id", "left_anti")
-            accepted = first.persist()
-            counts = accepted.groupBy(F.window("ts", WINDOW).start.alias("window_start"), "event_type").agg(
-                F.count(F.lit(1)).alias("events")
-            )
-            counts.write.mode("overwrite").parquet(f"{self.base}/counts/epoch={epoch}")
-            new_max = rows.agg(F.max("ts")).first()[0]
-            if prev_max is not None and (new_max is None or prev_max > new_max):
-                new_max = prev_max
-            ids = accepted.select("event_id", "ts")
-            if prev is not None:
-                ids = ids.unionByName(spark.read.parquet(f"{self.base}/ids/epoch={prev}"))
-            if new_max is not None:
-                ids = ids.where(F.col("ts") >= F.lit(new_max).cast("timestamp") - self.delay)
-            ids.write.mode("overwrite").parquet(f"{self.base}/ids/epoch={epoch}")
-            spark.createDataFrame([(new_max,)], "max_ts timestamp").write.mode("overwrite").parquet(
-                f"{self.base}/meta/epoch={epoch}"
-            )
-            accepted.unpersist()
-        finally:
-            rows.unpersist()
-
-    def run_until_caught_up(self, folder: str) -> None:
-        query = (
-            click_stream(self.spark, folder)
-            .writeStream.foreachBatch(self.process)
-            .option("checkpointLocation", self.checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
+        read = self.spark.read
+        prev = max((e for e in self._epochs() if e < epoch), default=None)
+        rows = oc.typed(batch).where(F.col("reason").isNull()).select("event_id", "event_type", "ts", "batch_id")
+        maxima = rows.groupBy("batch_id").agg(F.max("ts").alias("max_ts"))
+        if prev is not None:
+            known = maxima.unionByName(read.schema(maxima.schema).parquet(f"{self.base}/maxima/epoch={prev}"))
+            maxima = known.groupBy("batch_id").agg(F.max("max_ts").alias("max_ts"))
+        maxima = self._saved(maxima, "maxima", epoch)
+        earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+        marks = maxima.select("batch_id", (F.max("max_ts").over(earlier) - self.delay).alias("watermark"))
+        on_time = rows.join(marks, "batch_id").where("watermark IS NULL OR ts >= watermark")
+        first = on_time.groupBy("event_id").agg(F.min_by(F.struct("ts", "event_type"), F.struct("batch_id", "ts")).alias("_e"))
+        accepted = first.select("event_id", "_e.ts", "_e.event_type")
+        if prev is not None:
+            seen = read.schema("event_id string, ts timestamp").parquet(f"{self.base}/ids/epoch={prev}")
+            accepted = accepted.join(seen, "event_id", "left_anti")
+        accepted = self._saved(accepted, "accepted", epoch)
+        window = F.window("ts", WINDOW).start.alias("window_start")
+        self._saved(accepted.groupBy(window, "event_type").agg(F.count("*").alias("events")), "counts", epoch)
+        ids = accepted.select("event_id", "ts")
+        if prev is not None:
+            ids = ids.unionByName(seen)
+        last = marks.agg(F.max("watermark")).first()[0]  # no later row may be older than this
+        self._saved(ids if last is None else ids.where(F.col("ts") >= F.lit(last)), "ids", epoch)
+
+    def run_until_caught_up(self, clicks: DataFrame) -> None:
+        """Count all clicks that ``clicks``, a stream, has now."""
+        _run(clicks, self.process, self.checkpoint)
 
     def result(self) -> DataFrame:
         epochs = self._epochs()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from changeflow.plans import streams
 from changeflow.sources.feeds import file_stream, from_start, resolve_start, write_feed
 from changeflow.sources.parquet import change_records, load
-from changeflow.streaming.clicks import ClickIngest, WindowedClickCounts, write_click_feed
+from changeflow.streaming.clicks import RAW_SCHEMA, ClickIngest, WindowedClickCounts
 from changeflow.streaming.ingest import CdcIngest, RejectedRecord
 from records import SPECS, envelope, product, records
 
@@ -72,19 +72,48 @@ def test_cdc_ingest_restart_on_same_checkpoint_adds_nothing(spark, small, tmp_pa
     assert sum(t.log().count() for t in ingest.tables.values()) == log_rows
 
 
+def _arrive(clicks, folder, low, high):
+    """Deliver the click batches ``low`` to ``high`` as one more file."""
+    rows = clicks.where(F.col("batch_id").between(low, high)).select(*RAW_SCHEMA.names)
+    rows.coalesce(1).write.mode("append").parquet(folder)
+
+
 def test_click_streams_restart_without_recounting(spark, small, tmp_path, test_db):
-    feed = write_click_feed(load(spark, small, "click_events"), str(tmp_path / "feed"), 3)
-    ingest = ClickIngest(spark, str(tmp_path / "clean"), database=test_db, name=f"c_{uuid.uuid4().hex[:6]}").open()
-    counts = WindowedClickCounts(spark, str(tmp_path / "windows"))
-    for _ in range(2):
-        ingest.run_until_caught_up(feed)
-        counts.run_until_caught_up(feed)
-    clean = ingest.clean()
-    assert clean.count() == clean.select("event_id").distinct().count()
+    clicks, feed = load(spark, small, "click_events"), str(tmp_path / "feed")
+    low, high = clicks.agg(F.min("batch_id"), F.max("batch_id")).first()
+    middle = (low + high) // 2
+    for first, last in ((low, middle), (middle + 1, high), (high + 1, high + 1)):
+        _arrive(clicks, feed, first, last)
+        stream = spark.readStream.schema(RAW_SCHEMA).parquet(feed)
+        ingest = ClickIngest(spark, str(tmp_path / "clean"), database=test_db, name="restarted_clicks").open()
+        ingest.run_until_caught_up(stream)
+        counts = WindowedClickCounts(spark, str(tmp_path / "windows"))
+        counts.run_until_caught_up(stream)
+    expected = streams.click_ingest_dedup(spark, small)
+    assert expected.count() and ingest.clean().exceptAll(expected).isEmpty() and expected.exceptAll(ingest.clean()).isEmpty()
+    rejects = ingest.rejects()
+    assert rejects.columns == [*RAW_SCHEMA.names, "reason"]
+    assert rejects.drop("reason").exceptAll(clicks.select(*RAW_SCHEMA.names)).isEmpty()
     expected = streams.click_counts_streaming_windows(spark, small)
     assert sorted(tuple(r) for r in counts.result().collect()) == sorted(tuple(r) for r in expected.collect())
 
 
+def test_arrival_batch_split_over_micro_batches_stays_on_time(spark, tmp_path):
+    # Made-up clicks: 8 batches an hour apart, whose three clicks arrive in different micro-batches.
+    rows = [
+        (f"e{b}-{i}", 1, "click", f"2026-03-01T{b:02d}:{20 * i:02d}:00", "2026-03-01", "s", "/", "DE", b)
+        for b in range(8) for i in range(3)
+    ]
+    # The latest click of a batch comes first, so what follows in the next micro-batch is older.
+    rows.sort(key=lambda r: (-r[8], r[3]), reverse=True)
+    counts = WindowedClickCounts(spark, str(tmp_path / "windows"))
+    cuts = [0, 5, 11, 16, 24]
+    for epoch, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        for _ in range(2):  # a replayed micro-batch counts nothing twice
+            counts.process(spark.createDataFrame(rows[a:b], RAW_SCHEMA), epoch)
+    assert counts.result().agg(F.sum("events")).first()[0] == 24
+
+
 def test_timed_trigger_runs_micro_batches_until_stopped(spark, small, tmp_path, test_db):
     feed = write_feed(change_records(spark, small), str(tmp_path / "feed"), 2)
     ingest = _ingest(spark, tmp_path / "tables", test_db)
