@@ -128,7 +128,7 @@ def decode_all(records: DataFrame, specs: dict[str, TableSpec], keep_raw: bool =
     All registered topics are parsed once with a union of the tables' row schemas (possible when
     fields of the same name share a type); each row is then judged by its own table's rules, and
     ``_key`` holds its table's record key.  Undeclared fields of a table are never read from the
-    union.  ``_partition_value`` is the row's value of its table's partition column, as text.
+    union.  ``_before_key`` and ``_after_key`` are the keys of the two images, and ``_partition_value`` is the row's value of its table's partition column, as text.
     With N tables this reads the values once instead of N times.
     """
     row = union_row_schema(specs)
@@ -150,7 +150,7 @@ def decode_all(records: DataFrame, specs: dict[str, TableSpec], keep_raw: bool =
     parsed = _parse(base, row)
     payload = F.col("_payload")
     image = image_of(payload)
-    reason = key = part = None
+    reason = key = part = before = after = None
     for spec in specs.values():
         is_spec = F.col("table_name") == F.lit(spec.name)
         r, k = reject_reason(spec, payload, image), image.getField(spec.key)
@@ -158,6 +158,9 @@ def decode_all(records: DataFrame, specs: dict[str, TableSpec], keep_raw: bool =
         reason = F.when(is_spec, r) if reason is None else reason.when(is_spec, r)
         key = F.when(is_spec, k) if key is None else key.when(is_spec, k)
         part = F.when(is_spec, v) if part is None else part.when(is_spec, v)
+        b, a = (payload.getField(side).getField(spec.key) for side in ("before", "after"))
+        before = F.when(is_spec, b) if before is None else before.when(is_spec, b)
+        after = F.when(is_spec, a) if after is None else after.when(is_spec, a)
     cols = [
         "table_name",
         "topic",
@@ -171,6 +174,8 @@ def decode_all(records: DataFrame, specs: dict[str, TableSpec], keep_raw: bool =
         (payload.getField("op") == F.lit("d")).eqNullSafe(True).alias("_is_deleted"),
         key.alias("_key"),
         part.alias("_partition_value"),
+        before.alias("_before_key"),
+        after.alias("_after_key"),
     ]
     if keep_raw:
         cols.append("str_data")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -75,10 +75,17 @@ def spec_from_row(row) -> TableSpec:
         key=row["record_key"],
         partition_by=row["partition_key"] or "",
         order_by=row["precombine_key"],
+        mode=row["table_type"].lower() if "table_type" in row else "cow",
         fields=fields,
     )
 
 
+def succeeding(old: TableSpec | None, new: TableSpec) -> TableSpec:
+    """The definition that stores changes of both: the new one, with fields that only the old one had."""
+    dropped = tuple((n, t, True) for n, t, _ in old.fields if n not in new.columns) if old else ()
+    return replace(new, fields=new.fields + dropped)
+
+
 def load_specs(specs_df: DataFrame, validate: bool = True) -> dict[str, TableSpec]:
     """Read the table definitions (a small configuration table) into ``TableSpec`` objects.
 

@@ -52,6 +52,19 @@ def replace_partitions(df: DataFrame, table: str) -> None:
     df.select(*cols).write.insertInto(table, overwrite=True)
 
 
+def switch_table(df: DataFrame, table: str, path: str, parts: list[str]) -> None:
+    """Write a partitioned table's new contents to ``path``, then point the catalog table to it.
+
+    Readers see the old contents until the new ones are complete.  ``df`` may read the table itself.
+    """
+    spark = df.sparkSession
+    df.write.mode("errorifexists").partitionBy(*parts).parquet(path)
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.table(table).schema)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"CREATE TABLE {table} ({ddl}) USING parquet PARTITIONED BY ({', '.join(parts)}) LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+
+
 def sql_string(value: str) -> str:
     """A Spark SQL string literal for ``value``."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -29,7 +29,7 @@ from changeflow.functions.envelope import POSITION
 from changeflow.operators import merge
 from changeflow.session import delete_folder, unique_suffix
 from changeflow.spec import TableSpec
-from changeflow.storage.layout import clear_partitions, dir_column, dir_value, replace_partitions
+from changeflow.storage.layout import clear_partitions, dir_column, dir_value, replace_partitions, switch_table
 
 LAST_FOLDED = "changeflow.last_folded_batch"
 LAST_FULL_COMMIT = "changeflow.last_folded_commit"
@@ -394,6 +394,19 @@ WHERE NOT _is_deleted"""
             self.retain(self.keep_batches)
         self.refresh()
 
+    def correct(self, changes: DataFrame) -> None:
+        """Bring changes that a stream could not apply into the log and the state, outside its commits.
+
+        Such corrections have negative batch and commit numbers, so no later micro-batch replaces them.
+        """
+        number = min(self.log().agg(F.min("_commit")).first()[0] or 0, 0) - 1
+        self.append_log(changes.withColumn("_batch_id", F.lit(number).cast("bigint")), number)
+        written = self.log().where(F.col("_commit") == F.lit(number))
+        if not written.isEmpty():
+            self.write_history(written, number)
+            self.fold(written, number)
+        self.refresh()
+
     def pending_commits(self) -> int:
         return self.pending().select("_commit").distinct().count()
 
@@ -456,11 +469,7 @@ WHERE NOT _is_deleted"""
         kept = merge.latest(old, self.spec.identity, cols, self.spec.order_by).select(*cols)
         pruned = kept.unionByName(log.where(F.col("_batch_id") > F.lit(h)).select(*cols))
         path = f"{self.root}/{self._next_version('log')}"
-        self._by_batch(pruned).drop("_span").write.mode("errorifexists").partitionBy("_batch_id", "_commit").parquet(path)
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.log_schema().fields)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.log_table}")
-        self.spark.sql(f"CREATE TABLE {self.log_table} ({ddl}) USING parquet PARTITIONED BY (_batch_id, _commit) LOCATION '{path}'")
-        self.spark.sql(f"ALTER TABLE {self.log_table} RECOVER PARTITIONS")
+        switch_table(self._by_batch(pruned).drop("_span"), self.log_table, path, ["_batch_id", "_commit"])
         self._replaced("log", path)
         self.refresh()
 
