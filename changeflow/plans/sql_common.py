@@ -13,15 +13,19 @@ CUSTOMER_COLUMNS = (("id", "INTEGER", True), ("first_name", "VARCHAR", True), ("
 TABLES = {
     "products": ("shop.public.products", PRODUCT_COLUMNS),
     "customers": ("shop.public.customers", CUSTOMER_COLUMNS),
+    # The same tables, and one more, as defined later.
+    "products_next": ("shop.public.products", (("id", "BIGINT", True), *PRODUCT_COLUMNS[1:], ("sku", "VARCHAR", False))),
+    "customers_next": ("shop.public.customers", tuple((c, t, c == "id") for c, t, _ in CUSTOMER_COLUMNS)),
+    "orders_next": ("shop.public.orders", (("id", "BIGINT", True), ("customer_id", "BIGINT", False), ("total", "DOUBLE", False))),
 }
 
 
 def _field(img: str, name: str, typ: str) -> str:
     path = f"'$.{name}'"
-    if typ == "INTEGER":
+    if typ in ("INTEGER", "BIGINT"):
         return (
             f"CASE WHEN json_type({img}, {path}) IN ('BIGINT', 'UBIGINT') "
-            f"THEN TRY_CAST(json_extract({img}, {path}) AS INTEGER) END"
+            f"THEN TRY_CAST(json_extract({img}, {path}) AS {typ}) END"
         )
     if typ == "DOUBLE":
         return (
@@ -36,7 +40,7 @@ def decoded_cte(table: str, name: str | None = None, distinct: bool = True) -> s
     topic, columns = TABLES[table]
     name = name or f"{table}_changes"
     fields = ",\n       ".join(f"{_field('img', c, t)} AS {c}" for c, t, _ in columns)
-    required = " OR ".join(f"{c} IS NULL" for c, _, nn in columns if nn and c != "id")
+    required = " OR ".join(f"{c} IS NULL" for c, _, nn in columns if nn and c != "id") or "false"
     sel = "DISTINCT " if distinct else ""
     return f"""{name}_rec AS (
   SELECT {sel}topic, "partition", "offset", "timestamp", decode(value) AS s

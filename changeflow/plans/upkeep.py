@@ -193,3 +193,40 @@ FROM customers_ranked JOIN newest USING (id) WHERE last_op <> 'd' OR rn = 1"""
 
 PRODUCT_SUMMARY_REFRESH_SQL = "WITH " + q.ranked_cte("products") + """
 SELECT name, count(*), count(weight), sum(weight), max(ts_ms) FROM products_ranked WHERE rn = 1 AND op <> 'd' GROUP BY name"""
+
+
+_NEXT_START = "TIMESTAMP '2026-03-15 00:00:00'"
+_DEFINED = ("products", "customers", "products_next", "customers_next", "orders_next")
+_ALL_DEFINED = "WITH " + ", ".join(q.valid_cte(name) for name in _DEFINED)
+_ALL_FIELDS = ("name", "description", "weight", "sku", "first_name", "last_name", "email", "customer_id", "total")
+
+
+def _defined_rows(name: str) -> str:
+    own = [c for c, _, _ in q.TABLES[name][1]]
+    fields = ", ".join(c if c in own else f"NULL AS {c}" for c in _ALL_FIELDS)
+    period = f""""timestamp" {'>=' if name.endswith('_next') else '<'} {_NEXT_START}"""
+    return f"""SELECT '{name.removesuffix('_next')}' AS table_name, CAST(id AS BIGINT) AS id, {fields}, op, ts_ms, "partition", "offset"
+FROM {name}_valid WHERE {period}"""
+
+
+DEFINITION_CHANGE_INGEST_SQL = _ALL_DEFINED + f"""
+SELECT * EXCLUDE ("partition", "offset", r) FROM (
+  SELECT *, row_number() OVER (PARTITION BY table_name, id {_BY_NEWEST}) AS r
+  FROM ({" UNION ALL ".join(_defined_rows(name) for name in _DEFINED)})
+) WHERE r = 1 AND op <> 'd'"""
+
+_PLACE = 'topic, "partition", "offset"'
+REJECTS_REPLAY_SQL = _ALL_DEFINED + f""",
+stored AS (
+  SELECT {_PLACE}, CAST(id AS BIGINT) AS id, ts_ms FROM products_valid UNION ALL SELECT {_PLACE}, id, ts_ms FROM customers_valid
+), rejects AS (
+  SELECT DISTINCT {_PLACE} FROM cdc_records WHERE value IS NOT NULL EXCEPT SELECT {_PLACE} FROM stored
+), replayed AS (
+  SELECT * FROM rejects JOIN (
+    {" UNION ALL ".join(f"SELECT {_PLACE}, CAST(id AS BIGINT) AS id, ts_ms FROM {name}_valid" for name in _DEFINED[2:])}
+  ) USING ({_PLACE})
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY topic, id {_BY_NEWEST}) AS r FROM (FROM stored UNION ALL FROM replayed)
+)
+SELECT {_PLACE}, id, CASE WHEN r = 1 THEN 'applied' WHEN r > 1 THEN 'stale' ELSE 'invalid' END
+FROM rejects LEFT JOIN ranked USING ({_PLACE})"""
