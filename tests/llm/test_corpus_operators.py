@@ -17,7 +17,7 @@ from changeflow.llm.encode import PieceCounter, WordEncoder
 from changeflow.llm.near_duplicates import near_duplicates
 from changeflow.llm.packing import OpenBins, pack
 from changeflow.llm.preference import preference_format
-from changeflow.llm.repeats import without_repeats
+from changeflow.llm.repeats import crowded_anchors, repeats, stretches, without_repeats
 from changeflow.llm.repetition import repetition
 from changeflow.llm.reputation import host_reputation, judge_urls, with_domain
 from changeflow.llm.token_counts import token_counts
@@ -204,6 +204,25 @@ def test_repeated_bytes_equal_all_windows(spark, corpus):
     assert without_repeats(_docs(spark, []), length).count() == 0
 
 
+def test_a_passage_with_many_surroundings_is_spread(spark):
+    passage = _prose(900, 60)
+    texts = [f"{_prose(1000 + i, 40)} {passage} {_prose(2000 + i, 40)}" for i in range(300)]
+    docs = _docs(spark, [*texts, texts[0], passage[:230], passage[-210:], *ODD]).select("doc_id", "text")
+    crowded = crowded_anchors(docs, 200, 50)
+    assert len(crowded) >= 2
+    dealt = stretches(docs, 200, crowded).groupBy("meet", "salt").count()
+    assert dealt.agg({"count": "max"}).first()[0] <= 50
+
+    def covered(most):
+        found = {}
+        for r in repeats(docs, 200, most).collect():
+            found.setdefault(r["doc_id"], set()).update(range(r["start"], r["end"]))
+        return found
+
+    assert covered(50) == covered(10_000)
+    assert len(covered(50)) >= 303
+
+
 def test_toxicity_on_held_out_texts_and_neutral_mentions(spark):
     rng, groups = random.Random(3), ("christian", "muslim", "jewish", "hindu")
 
