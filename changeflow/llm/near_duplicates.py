@@ -21,7 +21,7 @@ from changeflow.llm.groups import by_group
 from changeflow.llm.text import LOWER, SPACED, Rolling, Words, mix, slices, text_bytes
 
 RETAINED = 48
-#: Chance that a similar pair shares none of the values whose lists are searched.
+#: Chance that a similar pair shares none of the values whose lists are searched, and that its sketches look too different.
 MISSED = 1e-7
 #: Members of a list, and shingles of a group, that meet in one task; larger ones are split into blocks.
 LIST_BLOCK, GROUP_BLOCK = 2000, 4_000_000
@@ -135,8 +135,13 @@ def _likely(least: float) -> Callable[[pa.Table, np.ndarray], tuple[np.ndarray,
 
 
 def _floor(least: float) -> float:
-    """Estimates of similar pairs lie under this about once in a million."""
-    return least - 5 * math.sqrt(least * (1 - least) / RETAINED)
+    """The greatest estimate that similar pairs stay under with a chance of ``MISSED`` at most."""
+    tail = 0.0
+    for common in range(RETAINED):
+        tail += math.comb(RETAINED, common) * least**common * (1 - least) ** (RETAINED - common)
+        if tail > MISSED:
+            return common / RETAINED
+    return 1.0
 
 
 def _union_estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:

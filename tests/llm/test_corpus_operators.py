@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import math
 import os
 import random
 import re
@@ -14,7 +15,7 @@ import pytest
 from changeflow.llm.components import components
 from changeflow.llm.contamination import contamination
 from changeflow.llm.encode import PieceCounter, WordEncoder
-from changeflow.llm.near_duplicates import near_duplicates
+from changeflow.llm.near_duplicates import MISSED, RETAINED, _floor, near_duplicates
 from changeflow.llm.packing import OpenBins, pack
 from changeflow.llm.preference import preference_format
 from changeflow.llm.repeats import crowded_anchors, repeats, stretches, without_repeats
@@ -182,6 +183,12 @@ def test_near_duplicates_equal_all_pairs(spark, corpus, size, percent):
     assert [r.component_id for r in rows] == root and [r.n_shingles for r in rows] == sizes
 
 
+@pytest.mark.parametrize("least", [0.5, 0.8, 0.85, 0.99])
+def test_sketches_rarely_hide_similar_pairs(least):
+    under = range(math.ceil(_floor(least) * RETAINED - 1e-9))
+    assert sum(math.comb(RETAINED, k) * least**k * (1 - least) ** (RETAINED - k) for k in under) <= MISSED
+
+
 def test_near_duplicates_without_documents(spark):
     assert near_duplicates(_docs(spark, [])).count() == 0
 
