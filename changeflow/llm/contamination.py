@@ -25,6 +25,8 @@ from changeflow.session import run_folder
 WINDOW = 13
 #: Bytes of test items that a task holds at a time.
 BLOCK_BYTES = 4 << 20
+#: Matches that a task holds before it gives them out.
+MATCHES = 10_000
 
 _SEGMENT = "doc_ids binary, bounds binary, terms array<long>, counts array<int>, positions binary"
 
@@ -125,7 +127,7 @@ class Segment:
         self.lists = np.concatenate([[0], np.cumsum(row["counts"], dtype=np.int64)]).astype(np.int64)
 
     def search(self, terms: np.ndarray, slop: int = 0) -> np.ndarray:
-        """Starts of the phrase.  With ``slop``, every term may be that many words off its place."""
+        """Starts of the phrase.  With ``slop``, every term may be that many words off its place, inside the same text."""
         place, there = _lookup(self.terms, terms)
         if not there.all():
             return np.zeros(0, np.int64)
@@ -136,9 +138,13 @@ class Segment:
             if starts is None:
                 starts = found
                 continue
-            near = np.searchsorted(found, starts - slop)
+            low = high = starts
+            if slop:
+                text = np.clip(np.searchsorted(self.bounds, starts, "right") - 1, 0, len(self.doc_ids) - 1)
+                low, high = np.maximum(starts - slop, self.bounds[text] - k), np.minimum(starts + slop, self.bounds[text + 1] - 1 - k)
+            near = np.searchsorted(found, low)
             near[near == len(found)] = -1
-            starts = starts[np.abs(found[near] - starts) <= slop]
+            starts = starts[(found[near] >= low) & (found[near] <= high)]
             if not len(starts):
                 return starts
         text = np.searchsorted(self.bounds, starts, "right") - 1
@@ -147,6 +153,45 @@ class Segment:
         return starts[starts + len(terms) <= self.bounds[text + 1]]
 
 
+def _search(segment: Segment, items: str, blocks: list[tuple[str, int]], window: int, slop: int) -> Iterator[tuple[np.ndarray, np.ndarray, int, list[str]]]:
+    """Of each phrase that occurs in a segment: the texts and starts of its matches, its length, and its items."""
+    for block in blocks:
+        for terms, owners in zip(*_phrases(items, *block, window), strict=True):
+            starts = segment.search(terms, slop)
+            if len(starts):
+                yield np.searchsorted(segment.bounds, starts, "right") - 1, starts, len(terms), owners
+
+
+def matches(index: DataFrame, items: str, window: int = WINDOW, slop: int = 0) -> DataFrame:
+    """Every match of a window of a test item: the document, the item, and the words it covers there.
+
+    ``start`` counts the words of the document from 0, ``length`` is in words.
+    """
+
+    def batch_of(found: list[tuple[np.ndarray, np.ndarray, int, str]]) -> pa.RecordBatch:
+        ids, starts = (np.concatenate([f[k] for f in found]) for k in (0, 1))
+        sizes = [len(f[0]) for f in found]
+        names = pa.array([f[3] for f in found], pa.string()).take(pa.array(np.repeat(np.arange(len(found)), sizes)))
+        lengths = np.repeat(np.array([f[2] for f in found], np.int64), sizes)
+        return pa.RecordBatch.from_arrays([pa.array(ids), names, pa.array(starts), pa.array(lengths)], ["doc_id", "item_id", "start", "length"])
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = _blocks(items)
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            segment, found, held = Segment(row), [], 0
+            for text, starts, length, owners in _search(segment, items, blocks, window, slop):
+                for name in owners:
+                    found.append((segment.doc_ids[text], starts - segment.bounds[text], length, name))
+                    held += len(starts)
+                    if held >= MATCHES:
+                        yield batch_of(found)
+                        found, held = [], 0
+            if found:
+                yield batch_of(found)
+
+    return index.mapInArrow(search, "doc_id long, item_id string, start long, length long")
+
+
 def search_index(index: DataFrame, items: str, window: int = WINDOW, slop: int = 0) -> DataFrame:
     """For every document its words, the words inside matches of any window, and the items those belong to."""
 
@@ -155,14 +200,11 @@ def search_index(index: DataFrame, items: str, window: int = WINDOW, slop: int =
         for row in (row for batch in batches for row in batch.to_pylist()):
             segment = Segment(row)
             edges, names = np.zeros(int(segment.bounds[-1]) + 1, np.int64), [set() for _ in segment.doc_ids]
-            for block in blocks:
-                for terms, owners in zip(*_phrases(items, *block, window), strict=True):
-                    starts = segment.search(terms, slop)
-                    if len(starts):
-                        np.add.at(edges, starts, 1)
-                        np.add.at(edges, starts + len(terms), -1)
-                        for text in np.unique(np.searchsorted(segment.bounds, starts, "right") - 1):
-                            names[text].update(owners)
+            for texts, starts, length, owners in _search(segment, items, blocks, window, slop):
+                np.add.at(edges, starts, 1)
+                np.add.at(edges, starts + length, -1)
+                for text in np.unique(texts):
+                    names[text].update(owners)
             hit = np.concatenate([[0], np.cumsum(np.cumsum(edges[:-1]) > 0)])
             longs = (segment.doc_ids, np.diff(segment.bounds), np.diff(hit[segment.bounds]))
             columns = [*map(pa.array, longs), pa.array([sorted(n) for n in names], pa.list_(pa.string()))]

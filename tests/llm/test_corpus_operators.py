@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 
 from changeflow.llm.components import components
-from changeflow.llm.contamination import contamination
+from changeflow.llm.contamination import build_index, contamination, matches, store_items
 from changeflow.llm.encode import PieceCounter, WordEncoder
 from changeflow.llm.near_duplicates import MISSED, RETAINED, _floor, near_duplicates
 from changeflow.llm.packing import OpenBins, pack
@@ -161,6 +161,17 @@ def test_contamination_finds_phrases(spark):
     assert contamination(near, items, window=30, slop=1).first().n_hit >= 30
 
 
+def test_matches_tell_their_places_and_stay_in_one_text(spark):
+    items = store_items(spark.createDataFrame([(1, "red green blue"), (2, "Red green blue")], "item_id int, text string"))
+    docs = _docs(spark, ["x red green blue y red green blue", "a red green", "blue b c", None]).coalesce(1)
+    index = build_index(docs, items)
+    exact = {(0, i, s, 3) for i in "12" for s in (1, 5)}
+    assert {tuple(r) for r in matches(index, items).collect()} == exact
+    near = build_index(_docs(spark, ["red x green", "blue"]).coalesce(1), items)  # the last term is in the next text
+    assert matches(near, items, slop=1).count() == 0
+    assert matches(build_index(_docs(spark, ["red green x blue"]), items), items, slop=1).count() > 0
+
+
 def _groups(texts, size, percent):
     """Smallest reachable document of each, from all pairs."""
     sets = []
