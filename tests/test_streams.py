@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from changeflow.plans import streams
 from changeflow.sources.feeds import file_stream, from_start, resolve_start, write_feed
 from changeflow.sources.parquet import change_records, load
+from changeflow.storage.mirror import MirrorTable
 from changeflow.streaming.clicks import RAW_SCHEMA, ClickIngest, WindowedClickCounts
 from changeflow.streaming.ingest import CdcIngest, RejectedRecord
 from records import SPECS, envelope, product, records
@@ -78,6 +79,18 @@ def _arrive(clicks, folder, low, high):
     rows.coalesce(1).write.mode("append").parquet(folder)
 
 
+def test_merge_on_read_ingest_compacts_on_the_way(spark, small, monkeypatch):
+    done, compact = [], MirrorTable.compact
+
+    def counted(table, *args, **options):
+        done.append(table.spec.name)
+        return compact(table, *args, **options)
+
+    monkeypatch.setattr(MirrorTable, "compact", counted)
+    streams.cdc_ingest_merge_on_read(spark, small)
+    assert set(done) == {"products", "customers"}
+
+
 def test_click_streams_restart_without_recounting(spark, small, tmp_path, test_db):
     clicks, feed = load(spark, small, "click_events"), str(tmp_path / "feed")
     low, high = clicks.agg(F.min("batch_id"), F.max("batch_id")).first()
