@@ -8,14 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.llm.contamination import contamination
+from changeflow.llm.divergence import divergence
+from changeflow.llm.hard_negatives import hard_negatives
 from changeflow.llm.near_duplicates import near_duplicates as group_near_duplicates
 from changeflow.llm.packing import pack
 from changeflow.llm.repeats import without_repeats
 from changeflow.llm.repetition import repetition
 from changeflow.llm.reputation import judge_urls, readable
+from changeflow.llm.resharding import ShardedCorpus
 from changeflow.llm.token_counts import token_counts
 from changeflow.llm.token_files import read_token_files, write_token_files
 from changeflow.llm.toxicity import fit, score
+from changeflow.session import run_folder
 from changeflow.sources.parquet import load
 
 
@@ -83,3 +87,25 @@ def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
     cut = without_repeats(load(spark, root, "documents").select("doc_id", "text"))
     size = F.length("kept") + F.col("n_removed")
     return cut.select("doc_id", size.alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def resharded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Store the documents in eight shards by source, even out the shards' bytes, and give each document's new place."""
+    corpus = ShardedCorpus(spark, run_folder(spark, "shards")).write(load(spark, root, "documents"), F.pmod(F.xxhash64("source"), F.lit(8)))
+    corpus.reshard(shards=8)
+    checksum, unused = F.crc32(F.coalesce("doc.text", F.lit(""))).alias("text_crc32"), F.lit(None).cast("int").alias("grown_shard")
+    return corpus.read().select("doc.doc_id", "size", checksum, F.lit("bytes").alias("law"), "shard", "slot", unused)
+
+
+def mined_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; each seventh vector counts for the next label."""
+    rows, x = load(spark, root, "embeddings"), F.col("vec_id")
+    finite = F.forall("embedding", lambda c: F.coalesce(F.abs(c) < F.lit(float("inf")), F.lit(False)))
+    label = F.when(x % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label")
+    whole = F.transform("embedding", lambda c: F.floor(256 * c.cast("double"))).alias("vector")
+    return hard_negatives(rows.where(finite).select("vec_id", label, whole), anchors=x % 100 == 0)
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the wording of each source is from the others of its language, and the terms it prefers."""
+    return divergence(load(spark, root, "documents"))
