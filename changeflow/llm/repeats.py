@@ -26,6 +26,8 @@ from changeflow.llm.groups import by_group, then_none
 from changeflow.llm.text import Rolling, slices, text_bytes
 
 GRAM = 32
+#: Texts are read so many bytes at a time: finding anchors takes about 70 times as much memory.
+READ_BYTES = 1 << 20
 #: Different stretches around one anchor that are compared in one task; an anchor is counted in about ``SAMPLED`` of them.
 MOST, SAMPLED = 8192, 128
 _FOUND = "group long, doc_id long, start int, end int"
@@ -121,7 +123,7 @@ def stretches(docs: DataFrame, length: int, crowded: np.ndarray) -> DataFrame:
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", READ_BYTES):
             data, offsets = text_bytes(batch.column("text"))
             rolling = Rolling.of_bytes(data)
             text, starts, ends, at, grams, hashes = anchors(rolling, offsets, length)
@@ -208,7 +210,7 @@ def repeats(docs: DataFrame, length: int = 200, most: int = MOST) -> DataFrame:
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", READ_BYTES):
             rows = []
             for doc_id, text, places in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "places")), strict=True):
                 data = text.encode()
@@ -252,7 +254,7 @@ def without_repeats(docs: DataFrame, length: int = 200, most: int = MOST) -> Dat
     spans = repeats(docs, length, most).groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", READ_BYTES):
             kept, removed, runs = [], [], []
             for text, found in zip(batch.column("text"), batch.column("_spans"), strict=True):
                 data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
