@@ -31,6 +31,10 @@ IDENTITY_GROUPS = (
 )
 BITS = 20
 BLOCK_TEXTS = 1000
+#: Texts are read so many bytes at a time, which keeps a worker's memory low.
+READ_BYTES = 1 << 20
+#: The pull of weights to 0 falls with the root of the number of labelled texts, as chance differences between words do.
+LASSO = 0.05
 #: Bytes of a word's beginning that are features besides the whole word.
 BEGINNINGS = (4, 5)
 
@@ -76,13 +80,15 @@ def _swaps(features: np.ndarray, groups: Sequence[Sequence[str]]) -> list[tuple[
 
 
 def learn(
-    features: np.ndarray, bounds: np.ndarray, toxic: np.ndarray, fairness: float = 1.0, lasso: float = 3e-4, steps: int = 80,
+    features: np.ndarray, bounds: np.ndarray, toxic: np.ndarray, fairness: float = 1.0, lasso: float = LASSO, steps: int = 80,
     groups: Sequence[Sequence[str]] = IDENTITY_GROUPS,
 ) -> ToxicityModel:
     """Fit the weights by gradient steps scaled for each feature; ``fairness`` weighs the counterfactuals.
 
-    ``lasso`` shrinks weights to 0, so long texts don't gather a score from many harmless words.
+    ``lasso`` shrinks weights to 0, the less the more texts there are, so long texts don't gather a score from many
+    harmless words, and few texts teach only the words that tell them apart.
     """
+    lasso /= np.sqrt(max(1, len(toxic)))
     known = np.flatnonzero(np.bincount(features, minlength=1 << BITS))
     place = np.full(1 << BITS, -1, np.int32)
     place[known] = np.arange(len(known))
@@ -125,7 +131,7 @@ def fit(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, **settings)
     sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", READ_BYTES):
             features, bounds = _features(batch.column("text"))
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(features))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), lists], ["doc_id", "toxic", "features"])
@@ -149,7 +155,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", READ_BYTES):
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shared.value.score(batch.column("text")))], [*columns, "toxicity"])
 
     return docs.mapInArrow(rate, StructType([*docs.schema, StructField("toxicity", DoubleType())]))
