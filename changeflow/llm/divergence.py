@@ -71,16 +71,17 @@ def term_counts(docs: DataFrame) -> DataFrame:
         for batch in slices(batches, "text"):
             table = pa.Table.from_batches([batch]).sort_by([("lang", "ascending"), ("source", "ascending")]).combine_chunks()
             data, offsets = text_bytes(table["text"].combine_chunks())
-            words = Words(LOWER[data], offsets, TERM)
+            data = LOWER[data]
+            words = Words(data, offsets, TERM, hashed=False)
             if not len(words.starts):
                 continue
             groups = [table[c].combine_chunks().dictionary_encode().indices.to_numpy() for c in ("lang", "source")]
             group = np.cumsum(np.any([np.diff(g, prepend=g[:1]) != 0 for g in groups], axis=0))
-            order, new = sort_terms(LOWER[data], words.starts, words.ends)
+            order, new = sort_terms(data, words.starts, words.ends)
             text = words.text[order]  # ascending within a run, and so are its groups
             new_text = new | np.append(True, text[1:] != text[:-1])
             first = np.flatnonzero(new | np.append(True, group[text[1:]] != group[text[:-1]]))
-            terms = _strings(LOWER[data], words.starts[order[first]], words.ends[order[first]])
+            terms = _strings(data, words.starts[order[first]], words.ends[order[first]])
             found = [*(table[c].take(pa.array(text[first])).combine_chunks() for c in ("lang", "source")), terms]
             found += [pa.array(np.diff(np.append(first, len(order)))), pa.array(np.add.reduceat(new_text.astype(np.int64), first))]
             yield pa.RecordBatch.from_arrays(found, ["lang", "source", "term", "count", "docs"])

@@ -98,9 +98,9 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BY
 
 
 class Words:
-    """The words of a batch of texts: byte spans, the text each belongs to, and a hash of each word."""
+    """The words of a batch of texts: byte spans, the text each belongs to, and a hash of each word if ``hashed``."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, kind: np.ndarray):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, kind: np.ndarray, hashed: bool = True):
         inside = kind[data]
         first, last = inside.copy(), inside.copy()
         first[1:] &= ~inside[:-1]
@@ -113,7 +113,8 @@ class Words:
         self.bounds = np.searchsorted(self.starts, offsets)  # words of text i: bounds[i] to bounds[i + 1]
         self.counts = np.diff(self.bounds)
         self.text = np.repeat(np.arange(len(self.counts)), self.counts)
-        self.hashes = Rolling.of_bytes(data).spans(self.starts, self.ends)
+        if hashed:
+            self.hashes = Rolling.of_bytes(data).spans(self.starts, self.ends)
 
     def grams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """Start and hash of every run of n words within one text."""
