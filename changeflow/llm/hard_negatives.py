@@ -179,11 +179,11 @@ class CandidateStore:
         return saved(rows.withColumn(name, F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS)), name)
 
     def chunks(self, chosen: Column) -> tuple[DataFrame, int]:
-        """The chosen rows as anchors, in chunks of neighbours numbered from 0, and the number of chunks."""
+        """The chosen rows as anchors, in chunks of up to 2047 neighbours numbered from 0, and the number of chunks."""
         rows = self._numbered(self.rows.where(chosen).drop("block"), "at").drop("curve")
-        numbers = rows.select("at").distinct().select("at", (F.row_number().over(Window.orderBy("at")) - 1).alias("chunk"))
-        numbers = saved(numbers, "chunks")  # one row for 1024 anchors
-        return rows.join(numbers, "at").drop("at"), numbers.count()
+        before = F.sum("count").over(Window.orderBy("at")) - F.col("count")  # over one row for each task, or for 1024 anchors
+        numbers = saved(rows.groupBy("at").count().select("at", F.shiftright(before, BLOCK_BITS).cast("int").alias("chunk")), "chunks")
+        return rows.join(numbers, "at").drop("at"), (numbers.agg(F.max("chunk")).first()[0] or 0) + 1
 
     def chosen_blocks(self, anchors: DataFrame, chunks: int, most: int, same_label: bool) -> DataFrame:
         """The blocks that can hold a row for some window of a chunk of ``anchors``."""
