@@ -245,7 +245,7 @@ class CandidateStore:
         chosen = self.chosen_blocks(anchors, chunks, most, same_label)
         common = ["chunk", "spread", "kind", "vec_id", "label", "vector", "windows"]
         rows = self.rows.join(chosen, "block").withColumns(
-            {"spread": F.pmod("block", F.lit(SPREAD)).cast("int"), "kind": F.lit(1), "windows": F.lit(None).cast(_WINDOWS)}
+            {"spread": F.pmod(F.xxhash64("block"), F.lit(SPREAD)).cast("int"), "kind": F.lit(1), "windows": F.lit(None).cast(_WINDOWS)}
         )
         anchors = anchors.select("*", _each(SPREAD).alias("spread"), F.lit(0).alias("kind"))
         both = anchors.select(common).unionByName(rows.select(common)).repartition("chunk", "spread")
