@@ -2,14 +2,14 @@
 
 For a table ``t`` registered under catalog name ``n`` and a base folder ``B``:
 
-- ``n__log`` at ``B/t/log``: decoded valid changes, partitioned by ``_batch_id`` and, within a batch,
-  by the ``_commit`` that brought them.  Every commit is written here first and replaces only what
+- ``n__log`` at ``B/t/log``: decoded valid changes, partitioned by the ``_commit`` that brought them and, unless
+  ``log_by_batch`` is off, first by ``_batch_id``.  Every commit is written here first and replaces only what
   it wrote before, so a replayed batch never duplicates rows.  History and state read it from here.
 - ``n__state`` at ``B/t/state``: the winning change per record identity, delete markers
   included, partitioned by the directory value of the partition column and bucketed on the key.
   Copy-on-write folds every batch into it; merge-on-read only on compaction.  Table properties
-  name the last batch folded in and the last commit folded completely, so reads of the pending
-  log prune every folded commit's partition.
+  name the last batch and the last commit folded in: a log folder is pending if it is of a later batch or
+  came with a later commit.  So a batch may arrive in several commits, and folded folders are not read.
 - ``n__history`` at ``B/t/history``: per batch and partition value, upserts, deletes and the
   ``ts_ms`` range, written with each commit so it survives log pruning.
 - ``B/t/commits``: one JSON document per commit with inserts, updates and deletes per partition.
@@ -29,10 +29,10 @@ from changeflow.functions.envelope import POSITION
 from changeflow.operators import merge
 from changeflow.session import delete_folder, unique_suffix
 from changeflow.spec import TableSpec
-from changeflow.storage.layout import clear_partitions, dir_column, dir_value, replace_partitions, switch_table
+from changeflow.storage.layout import clear_partitions, dir_column, dir_value, finish_switch, replace_partitions, switch_table, write_tasks
 
 LAST_FOLDED = "changeflow.last_folded_batch"
-LAST_FULL_COMMIT = "changeflow.last_folded_commit"
+LAST_COMMIT = "changeflow.last_folded_commit"
 # Log rows of one batch are dealt to files by spans of this many offsets.
 OFFSETS_PER_FILE = 1_000_000
 
@@ -42,7 +42,8 @@ class MirrorTable:
 
     ``mode`` is ``"cow"`` (fold every commit into the state) or ``"mor"`` (append to the log and
     compact once ``compact_batches`` commits and ``compact_bytes`` log bytes are pending).  With
-    ``keep_batches`` every commit ends by pruning the log to what that many batches need.
+    ``keep_batches`` every commit ends by pruning the log to what that many batches need.  Where commits span many
+    batches, ``log_by_batch=False`` saves a log folder for each; it must stay the same for a table.
     """
 
     def __init__(
@@ -56,6 +57,7 @@ class MirrorTable:
         compact_batches: int = 5,
         compact_bytes: int = 1000,
         keep_batches: int | None = None,
+        log_by_batch: bool = True,
     ):
         mode = mode or spec.mode
         if mode not in ("cow", "mor"):
@@ -69,7 +71,9 @@ class MirrorTable:
         self.compact_batches = compact_batches
         self.compact_bytes = compact_bytes
         self.keep_batches = keep_batches
-        self._made: dict[str, str] = {}  # current log and state folders, where this object wrote them
+        self.log_parts = ["_batch_id", "_commit"] if log_by_batch else ["_commit"]
+        self._made: str | None = None  # the current state folder, if this object wrote it
+        self._made_log: str | None = None
         self.part = dir_column(spec.partition_by) if spec.partition_by else None
 
     # ----- names and schemas -----------------------------------------------------------------
@@ -159,11 +163,11 @@ class MirrorTable:
         self._set_last_folded(None, None)
         self.spark.createDataFrame([], self.log_schema()).write.format("parquet").option(
             "path", f"{self.root}/log"
-        ).partitionBy("_batch_id", "_commit").saveAsTable(self.log_table)
+        ).partitionBy(*self.log_parts).saveAsTable(self.log_table)
         self.spark.createDataFrame([], self.history_schema()).write.format("parquet").option(
             "path", f"{self.root}/history"
         ).partitionBy("_commit").saveAsTable(self.history_table)
-        self._made = {kind: f"{self.root}/{kind}" for kind in ("log", "state")}
+        self._made, self._made_log = f"{self.root}/state", f"{self.root}/log"
         self.register_views()
         return self
 
@@ -174,34 +178,28 @@ class MirrorTable:
         for t in (self.state_table, self.log_table, self.history_table):
             self.spark.sql(f"DROP TABLE IF EXISTS {t}")
 
-    def _set_last_folded(self, batch: int | None, commit: int | None) -> None:
-        b = "" if batch is None else str(int(batch))
-        c = "" if commit is None else str(int(commit))
-        self.spark.sql(
-            f"ALTER TABLE {self.state_table} SET TBLPROPERTIES ('{LAST_FOLDED}' = '{b}', '{LAST_FULL_COMMIT}' = '{c}')"
-        )
+    def _set_last_folded(self, batch: int | None, commit: int | None, table: str | None = None) -> None:
+        b, c = ("" if x is None else str(int(x)) for x in (batch, commit))
+        self.spark.sql(f"ALTER TABLE {table or self.state_table} SET TBLPROPERTIES ('{LAST_FOLDED}' = '{b}', '{LAST_COMMIT}' = '{c}')")
 
-    def _props(self) -> dict[str, str]:
-        return {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.state_table}").collect()}
+    def folded(self) -> tuple[int | None, int | None]:
+        """The last batch and the last commit folded into the state, or None."""
+        props = {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.state_table}").collect()}
+        return tuple(int(props[k]) if props.get(k) else None for k in (LAST_FOLDED, LAST_COMMIT))
 
     def last_folded(self) -> int | None:
-        """The last batch folded into the state, or None."""
-        value = self._props().get(LAST_FOLDED, "")
-        return int(value) if value else None
-
-    def last_full_commit(self) -> int | None:
-        value = self._props().get(LAST_FULL_COMMIT, "")
-        return int(value) if value else None
+        return self.folded()[0]
 
     def _pending_filter(self) -> str:
-        props = self._props()
-        batch, commit = props.get(LAST_FOLDED, ""), props.get(LAST_FULL_COMMIT, "")
-        parts = []
-        if commit:
-            parts.append(f"_commit > {int(commit)}")
-        if batch:
-            parts.append(f"_batch_id > {int(batch)}")
-        return " AND ".join(parts) or "true"
+        batch, commit = self.folded()
+        return "true" if batch is None else f"(_commit > {commit} OR _batch_id > {batch})"
+
+    def log_folders(self) -> DataFrame:
+        """Every ``_batch_id`` and ``_commit`` in the log; if both name folders, the catalog lists them and no file is opened."""
+        if len(self.log_parts) == 1:
+            return self.log().select("_batch_id", "_commit").distinct()
+        parts = self.spark.sql(f"SHOW PARTITIONS {self.log_table}")
+        return parts.select(*[F.regexp_extract("partition", f"{c}=(-?[0-9]+)", 1).cast("bigint").alias(c) for c in ("_batch_id", "_commit")])
 
     def _merged_sql(self, sources: str) -> str:
         cols = [*self.spec.columns, "op", "ts_ms", "_is_deleted"]
@@ -232,6 +230,8 @@ WHERE NOT _is_deleted"""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.ro_view} AS {state_live}")
 
     def refresh(self) -> None:
+        for t in (self.state_table, self.log_table):
+            finish_switch(self.spark, t)
         for t in (self.state_table, self.log_table, self.history_table):
             self.spark.catalog.refreshTable(t)
         self.register_views()
@@ -269,7 +269,7 @@ WHERE NOT _is_deleted"""
     def _by_batch(rows: DataFrame) -> DataFrame:
         """Log rows dealt so that each batch gets few files, and a large batch several tasks."""
         span = F.floor(F.col("offset") / OFFSETS_PER_FILE)
-        return rows.withColumn("_span", span).repartition("_batch_id", "_span")
+        return rows.withColumn("_span", span).repartition(write_tasks(rows.sparkSession), "_batch_id", "_span")
 
     def append_log(self, changes: DataFrame, commit_id: int) -> None:
         """Write a commit's changes (with ``_batch_id``) to the log, replacing what it wrote before.
@@ -299,7 +299,7 @@ WHERE NOT _is_deleted"""
         """Rows grouped so that each (partition, bucket) is written by one task, as one file."""
         bucket = F.pmod(F.hash(F.col(self.spec.key)), F.lit(self.spec.buckets))
         cols = [F.col(self.part), bucket] if self.part else [bucket]
-        return df.repartition(*cols)
+        return df.repartition(write_tasks(self.spark), *cols)
 
     def in_partitions(self, state: DataFrame, touched: DataFrame) -> DataFrame:
         """Stored rows of the ``touched`` partitions; only their folders are read.
@@ -365,7 +365,7 @@ WHERE NOT _is_deleted"""
             for df in cached:
                 df.unpersist()
         if part:
-            clear_partitions(self.spark, self.state_table, part, emptied)
+            clear_partitions(self.spark, self.state_table, [{part: value} for value in emptied])
         self.spark.catalog.refreshTable(self.state_table)
 
     def _commit_document(self, before: DataFrame, merged: DataFrame, commit_id: int) -> None:
@@ -380,14 +380,14 @@ WHERE NOT _is_deleted"""
         """
         self.append_log(changes, commit_id)
         written = self.log().where(F.col("_commit") == F.lit(commit_id))
-        top = written.agg(F.max("_batch_id")).first()[0]
+        top = self.log_folders().where(F.col("_commit") == F.lit(commit_id)).agg(F.max("_batch_id")).first()[0]
         if top is None:
             return
         self.write_history(written, commit_id)
         if self.mode == "cow":
             self.fold(written, commit_id)
-            last = self.last_folded()
-            self._set_last_folded(int(top) if last is None else max(last, int(top)), commit_id)
+            last, newest = self.folded()
+            self._set_last_folded(*((top, commit_id) if last is None else (max(last, top), max(newest, commit_id))))
         else:
             self.maybe_compact(commit_id)
         if self.keep_batches:
@@ -399,7 +399,7 @@ WHERE NOT _is_deleted"""
 
         Such corrections have negative batch and commit numbers, so no later micro-batch replaces them.
         """
-        number = min(self.log().agg(F.min("_commit")).first()[0] or 0, 0) - 1
+        number = min(self.log_folders().agg(F.min("_commit")).first()[0] or 0, 0) - 1
         self.append_log(changes.withColumn("_batch_id", F.lit(number).cast("bigint")), number)
         written = self.log().where(F.col("_commit") == F.lit(number))
         if not written.isEmpty():
@@ -408,18 +408,12 @@ WHERE NOT _is_deleted"""
         self.refresh()
 
     def pending_commits(self) -> int:
-        return self.pending().select("_commit").distinct().count()
+        return self.log_folders().where(self._pending_filter()).select("_commit").distinct().count()
 
     def pending_bytes(self) -> int:
-        """Bytes of the log files holding pending commits (file metadata, read on the driver)."""
-        files = [r[0] for r in self.pending().select(F.input_file_name()).distinct().collect()]
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        total = 0
-        for f in files:
-            path = jvm.org.apache.hadoop.fs.Path(f)
-            total += path.getFileSystem(conf).getFileStatus(path).getLen()
-        return total
+        """Bytes of the log files that are not folded into the state."""
+        files = self.pending().select("_metadata.file_path", "_metadata.file_size").distinct()
+        return files.agg(F.sum("file_size")).first()[0] or 0
 
     def maybe_compact(self, commit_id: int) -> bool:
         """Compact once enough delta commits and log bytes are pending."""
@@ -431,20 +425,18 @@ WHERE NOT _is_deleted"""
     def compact(self, upto: int | None = None, commit_id: int | None = None) -> None:
         """Fold pending log batches up to ``upto`` (default all) into the state.
 
-        Batches after ``upto`` stay pending, untouched, in the log.
+        Later batches stay pending, untouched, in the log.  Rows of an earlier batch that came after its
+        first part was folded are folded with it, even if ``upto`` is lower.
         """
-        pending = self.pending()
-        if upto is not None:
-            pending = pending.where(F.col("_batch_id") <= F.lit(upto))
-        top, top_commit = pending.agg(F.max("_batch_id"), F.max("_commit")).first()
+        last, _ = self.folded()
+        reach = None if upto is None else upto if last is None else max(last, upto)
+        kept = F.lit(True) if reach is None else F.col("_batch_id") <= F.lit(reach)
+        top, top_commit = self.log_folders().where(self._pending_filter()).where(kept).agg(F.max("_batch_id"), F.max("_commit")).first()
         if top is None:
             return
-        last = self.last_folded()
-        folded = int(top) if last is None else max(last, int(top))
-        self.fold(pending, commit_id if commit_id is not None else int(top_commit))
-        rest = self.log().where(F.col("_batch_id") > F.lit(folded)).agg(F.min("_commit")).first()[0]
-        full = self.log().agg(F.max("_commit")).first()[0] if rest is None else int(rest) - 1
-        self._set_last_folded(folded, full)
+        newest = self.log_folders().agg(F.max("_commit")).first()[0]
+        self.fold(self.pending().where(kept), commit_id if commit_id is not None else top_commit)
+        self._set_last_folded(top if last is None else max(last, top), newest)
         self.refresh()
 
     def retain(self, keep_batches: int = 2) -> None:
@@ -452,25 +444,48 @@ WHERE NOT _is_deleted"""
 
         With ``h`` the oldest kept batch, rows of batches up to ``h`` shrink to the winner per
         identity among them; later rows all stay.  Winning changes are never dropped, so the log
-        still folds to the same state.  The pruned log is written to a new folder and the catalog
-        table is switched to it only once it is complete.  The old folder is then deleted if this
-        object made it; one left by an earlier process stays.
+        still folds to the same state.  Winners are found over keys and positions alone.  Only folders that hold
+        other rows are written again, or cleared if they hold no winner; a run that stops in between is finished by the next.
         """
-        log = self.log()
-        batches = [
-            r[0]
-            for r in log.select("_batch_id").distinct().orderBy(F.desc("_batch_id")).limit(keep_batches).collect()
-        ]
+        batches = self.log_folders().select("_batch_id").distinct().orderBy(F.desc("_batch_id")).limit(keep_batches).collect()
+        if len(batches) < keep_batches:
+            return
+        folder, ident, order = self.log_parts, self.spec.identity, self.spec.order_by
+        newer = F.col("_batch_id") > F.lit(batches[-1][0])
+        old = self.log().where(~newer)
+        place = [c for c in ("partition", "offset", "_batch_id", "_commit") if c not in ident]
+        winners = merge.latest(old, ident, place, order).persist()
+        try:
+            held = winners.groupBy(*folder).agg(F.count("*").alias("winners"))
+            pruned = old.groupBy(*folder).agg(F.count("*").alias("rows")).join(held, folder, "left")
+            pruned = pruned.where(F.coalesce("winners", F.lit(0)) < F.col("rows")).persist()
+            affected = self.log().join(pruned.select(*folder), folder, "left_semi")
+            later = affected.where(newer)  # in the same folders as older batches only if batches have none of their own
+            written = affected.where(~newer).join(winners, [*ident, *place], "left_semi").dropDuplicates(ident).unionByName(later)
+            emptied = pruned.where("winners IS NULL").join(later, folder, "left_anti").select(*folder).collect()
+            emptied = [r.asDict() for r in emptied]
+            replace_partitions(self._by_batch(written), self.log_table)
+            clear_partitions(self.spark, self.log_table, emptied, made=self._made_log)
+            pruned.unpersist()
+        finally:
+            winners.unpersist()
+        self.refresh()
+
+    def retain_in_new_log(self, keep_batches: int = 2) -> None:
+        """Prune the log like ``retain``, but into a new folder that takes the log's place once it is complete.
+
+        This rewrites the whole log, and leaves the old one readable until then.
+        """
+        batches = self.log_folders().select("_batch_id").distinct().orderBy(F.desc("_batch_id")).limit(keep_batches).collect()
         if len(batches) < keep_batches:
             return
-        h = batches[-1]
-        cols = [f.name for f in self.log_schema().fields]
-        old = log.where(F.col("_batch_id") <= F.lit(h))
-        kept = merge.latest(old, self.spec.identity, cols, self.spec.order_by).select(*cols)
-        pruned = kept.unionByName(log.where(F.col("_batch_id") > F.lit(h)).select(*cols))
-        path = f"{self.root}/{self._next_version('log')}"
-        switch_table(self._by_batch(pruned).drop("_span"), self.log_table, path, ["_batch_id", "_commit"])
-        self._replaced("log", path)
+        log, newer = self.log(), F.col("_batch_id") > F.lit(batches[-1][0])
+        kept = merge.latest(log.where(~newer), self.spec.identity, log.columns, self.spec.order_by).select(*log.columns)
+        path, old = f"{self.root}/log-{unique_suffix()}", self._made_log
+        switch_table(self._by_batch(kept.unionByName(log.where(newer))).drop("_span"), self.log_table, path, self.log_parts)
+        self._made_log = path
+        if old:
+            delete_folder(self.spark, old)
         self.refresh()
 
     def rebuild_state(self) -> None:
@@ -481,36 +496,26 @@ WHERE NOT _is_deleted"""
         state = merge.latest_state(self.log(), self.spec, extra=("_batch_id",))
         if self.part:
             state = state.withColumn(self.part, dir_value(self.spec.partition_by))
-        top, top_commit = self.log().agg(F.max("_batch_id"), F.max("_commit")).first()
-        self._switch_state(state)
-        self._set_last_folded(None if top is None else int(top), None if top_commit is None else int(top_commit))
+        self._switch_state(state, self.log_folders().agg(F.max("_batch_id"), F.max("_commit")).first())
         self.refresh()
 
-    def _switch_state(self, state: DataFrame) -> None:
+    def _switch_state(self, state: DataFrame, folded: tuple[int | None, int | None] | None = None) -> None:
         """Write the whole state to a new folder, and switch the catalog table to it once it is complete."""
         cols = [f.name for f in self.state_schema().fields]
-        folded = self.last_folded(), self.last_full_commit()
-        path = f"{self.root}/{self._next_version('state')}"
-        tmp_name = f"{self.state_table}_rebuild"
-        self.spark.sql(f"DROP TABLE IF EXISTS {tmp_name}")
+        folded, prepared = folded or self.folded(), f"{self.state_table}_next"
+        path = f"{self.root}/state-{unique_suffix()}"
+        self.spark.sql(f"DROP TABLE IF EXISTS {prepared}")
         writer = self._clustered(state.select(*cols)).write.format("parquet").option("path", path)
         if self.part:
             writer = writer.partitionBy(self.part)
-        writer.bucketBy(self.spec.buckets, self.spec.key).saveAsTable(tmp_name)
+        writer.bucketBy(self.spec.buckets, self.spec.key).saveAsTable(prepared)
+        self._set_last_folded(*folded, table=prepared)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.state_table}")
-        self.spark.sql(f"ALTER TABLE {tmp_name} RENAME TO {self.state_table}")
-        self._set_last_folded(*folded)
-        self._replaced("state", path)
-
-    def _replaced(self, kind: str, path: str) -> None:
-        """Delete the folder that ``path`` takes the place of, if this object made it."""
-        old, self._made[kind] = self._made.get(kind), path
+        finish_switch(self.spark, self.state_table)
+        old, self._made = self._made, path
         if old:
             delete_folder(self.spark, old)
 
-    def _next_version(self, kind: str) -> str:
-        return f"{kind}-{unique_suffix()}"
-
 
 def commit_stats(before: DataFrame, merged: DataFrame, spec: TableSpec, commit: F.Column) -> DataFrame:
     """Inserts, updates and deletes per partition value for the winners a commit brought in.

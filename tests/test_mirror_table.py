@@ -143,3 +143,42 @@ def test_fold_reads_only_touched_partitions(spark, test_db, tmp_path):
         found.explain("formatted")
     assert "dynamicpruning" in text.getvalue()
     assert [r.id for r in found.collect()] == [3]
+
+
+def test_a_batch_split_over_commits_stays_whole(spark, test_db, tmp_path):
+    """The rest of a batch may arrive after its first part was folded into the state."""
+    t = _table(spark, test_db, tmp_path, mode="mor", compact_batches=2, compact_bytes=0)
+    for commit, (rows, batch) in enumerate([(FEED[:2], 1), (FEED[2:3], 2), (FEED[3:5], 2), (FEED[5:], 1)]):
+        t.apply(_changes(spark, rows, batch), commit)
+        assert _rows(t.current()) == _expected(spark, FEED[: (2, 3, 5, 7)[commit]])
+    t.compact(upto=1)
+    assert _rows(t.current()) == _rows(t.read_optimized()) == _expected(spark, FEED)
+
+
+def _files(folder):
+    return {os.path.join(d, f) for d, _, names in os.walk(folder) for f in names if f.endswith(".parquet")}
+
+
+@pytest.mark.parametrize("by_batch", [True, False])
+def test_retention_rewrites_only_folders_with_superseded_rows(spark, test_db, tmp_path, by_batch):
+    settings = {"mode": "mor", "compact_batches": 10**6, "log_by_batch": by_batch}
+    t = _table(spark, test_db, tmp_path, **settings)
+    for i, rows in enumerate((FEED[:3], FEED[3:5], FEED[5:])):
+        # Each run finds the table by its name, as a separate process would.
+        again = MirrorTable(spark, PRODUCTS, str(tmp_path), name=t.name, database=test_db, keep_batches=2, **settings)
+        before = _files(tmp_path / "products" / "log")
+        again.apply(_changes(spark, rows, i), i)
+        assert len(_files(tmp_path / "products" / "log") - before) <= 2  # the new rows, and at most one folder pruned
+    assert _rows(again.current()) == _expected(spark, FEED)
+    kept = {(r["_batch_id"], r["id"]) for r in again.log().collect()}
+    assert kept == {(0, 1), (1, 3), (1, 2), (2, 1), (2, 2)}
+    assert len(_files(tmp_path / "products" / "log")) == 3
+
+
+def test_a_switch_that_stopped_is_finished(spark, test_db, tmp_path):
+    t = _table(spark, test_db, tmp_path)
+    t.apply(_changes(spark, FEED, 0), 0)
+    spark.sql(f"ALTER TABLE {t.state_table} RENAME TO {t.state_table}_next")  # as after a stop between the last two steps
+    again = MirrorTable(spark, PRODUCTS, str(tmp_path), name=t.name, database=test_db)
+    again.refresh()
+    assert again.folded() == (0, 0) and _rows(again.current()) == _expected(spark, FEED)
