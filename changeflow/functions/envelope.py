@@ -40,7 +40,7 @@ def envelope_schema(row_schema: T.StructType) -> T.StructType:
         [
             T.StructField("before", row_schema),
             T.StructField("after", row_schema),
-            T.StructField("op", T.StringType()),
+            T.StructField("op", T.VariantType()),
             T.StructField("ts_ms", T.LongType()),
         ]
     )
@@ -62,11 +62,17 @@ def table_of_topic(topic: str | Column = "topic") -> Column:
 def parse_envelopes(row_schema: T.StructType, text: str | Column = "str_data") -> Column:
     """The envelopes in a change value: exactly one, unless the value is not a single JSON object.
 
-    Declared text fields are read as variants, which still tell text from numbers.
+    The operation and declared text fields are read as variants, which still tell text from numbers, and text such as
+    "NaN" is no number.
     """
     t = F.col(text) if isinstance(text, str) else text
     loose = T.StructType([T.StructField(f.name, T.VariantType() if f.dataType == T.StringType() else f.dataType) for f in row_schema])
-    return F.from_json(F.concat(F.lit("["), t, F.lit("]")), T.ArrayType(envelope_schema(loose)))
+    return F.from_json(F.concat(F.lit("["), t, F.lit("]")), T.ArrayType(envelope_schema(loose)), {"allowNonNumericNumbers": "false"})
+
+
+def _text_only(value: Column) -> Column:
+    """The text that a variant holds, null if it holds anything else."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
 
 
 def payload_of(envelopes: Column, row_schema: T.StructType) -> Column:
@@ -78,12 +84,12 @@ def payload_of(envelopes: Column, row_schema: T.StructType) -> Column:
         for f in row_schema:
             value = row.getField(f.name)
             if f.dataType == T.StringType():
-                value = F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+                value = _text_only(value)
             fields.append(value.alias(f.name))
         return F.when(row.isNotNull(), F.struct(*fields)).alias(side)
 
-    rest = [payload.getField(name).alias(name) for name in ("op", "ts_ms")]
-    return F.when(payload.isNotNull(), F.struct(image("before"), image("after"), *rest))
+    op, ts_ms = _text_only(payload.getField("op")).alias("op"), payload.getField("ts_ms").alias("ts_ms")
+    return F.when(payload.isNotNull(), F.struct(image("before"), image("after"), op, ts_ms))
 
 
 def image_of(payload: Column) -> Column:

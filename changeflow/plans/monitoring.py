@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from changeflow.functions.envelope import parse_envelopes, payload_of
 from changeflow.operators import decode as dec
 from changeflow.operators.sequence import neighbor, offset_chunk, running_max_before, time_chunk
 from changeflow.plans import sql_common as q
@@ -18,8 +19,6 @@ HOUR_MS = 3_600_000
 OFFSET_CHUNK = 1_000_000
 TIME_CHUNK_MS = 60_000
 
-_OP_ONLY = T.StructType([T.StructField("payload", T.StructType([T.StructField("op", T.StringType())]))])
-
 
 def _valid_all(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
     """Valid changes of every registered table, one row per position, narrow columns only.
@@ -44,7 +43,8 @@ def _valid_all(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
 def change_counts_by_topic_op(spark: SparkSession, root: str) -> DataFrame:
     """Delivered records per topic and operation as sent; tombstones count as '<tombstone>'."""
     records = change_records(spark, root)
-    op = F.from_json(dec.utf8_text("value"), _OP_ONLY).getField("payload").getField("op")
+    no_fields = T.StructType([])
+    op = payload_of(parse_envelopes(no_fields, dec.utf8_text("value")), no_fields).getField("op")
     op = F.when(F.col("value").isNull(), F.lit("<tombstone>")).otherwise(op)
     positions = records.select("topic", "partition", "offset", op.alias("op")).distinct()
     return positions.groupBy("topic", "op").agg(F.count(F.lit(1)).alias("records"))
@@ -69,7 +69,7 @@ def batch_progress_metrics(spark: SparkSession, root: str, batch_ms: int = HOUR_
     tombs = records.where(F.col("value").isNull()).select(batch, *pos, F.lit("tombstone").alias("status"))
     others = (
         dec.drop_tombstones(records)
-        .where(~F.col("topic").isin(*[s.topic for s in specs.values()]))
+        .where(dec.registered_table(specs).isNull())
         .select(batch, *pos, F.lit("rejected").alias("status"))
     )
     status = F.when(F.col("reason").isNull(), "applied").otherwise("rejected").alias("status")

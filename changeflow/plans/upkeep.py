@@ -19,21 +19,31 @@ from changeflow.sources.parquet import change_records, load, table_specs
 from changeflow.spec import TableSpec, load_specs
 from changeflow.storage.layout import dir_value
 from changeflow.storage.mirror import MirrorTable
-from changeflow.streaming.ingest import CdcIngest, RedefinedIngest
+from changeflow.streaming.ingest import BoundedIngest, CdcIngest, RedefinedIngest
 
 HOUR_MS = 3_600_000
 MID_PERIOD = datetime(2026, 3, 15, tzinfo=timezone.utc)
 
 
-def _ingest(spark: SparkSession, root: str, ingest_type: type, specs, label: str, names, **options) -> CdcIngest:
+def _ingest(spark: SparkSession, root: str, ingest_type: type, specs, label: str, names, places: bool = False, **options) -> CdcIngest:
     """Stream the whole log into tables of their own, under new names in the work database."""
     suffix = unique_suffix()
     own = {name: f"{name}_{suffix}" for name in names}
     ingest = ingest_type(spark, specs, run_folder(spark, label), database=work_database(spark), names=own, **options).open()
-    ingest.run_until_caught_up(table_stream(spark, root, "cdc_records", RECORD_SCHEMA))
+    ingest.run_until_caught_up(table_stream(spark, root, "cdc_records", RECORD_SCHEMA, places))
     return ingest
 
 
+def backlog_catch_up(spark: SparkSession, root: str, rows_per_commit: int | None = None) -> DataFrame:
+    """Work off the whole change log in commits of at most ``rows_per_commit`` records; what each commit took.
+
+    By default a commit takes a tenth of the log.  The tables can be read after every commit.
+    """
+    specs, most = table_specs(spark, root), rows_per_commit or max(1, -(-change_records(spark, root).count() // 10))
+    ingest = _ingest(spark, root, BoundedIngest, specs, "backlog", specs, places=True, mode="mor", rows_per_commit=most)
+    return ingest.progress().drop("micro_batch")
+
+
 def definition_change_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Keep the mirrored tables current while their definitions change in mid-stream.
 
@@ -92,7 +102,7 @@ def erase_deleted_customers(spark: SparkSession, root: str) -> DataFrame:
     records = dec.table_records(change_records(spark, root), spec)
     valid = dec.valid_changes(records, spec).select(*POSITION, *spec.columns, "op", "ts_ms", "_is_deleted")
     dec.distinct_positions(valid).write.parquet(f"{base}/log")
-    named = F.get_json_object(F.col("key").cast("string"), f"$.{spec.key}").cast("int").alias(spec.key)
+    named = F.get_json_object(F.col("key").cast("string"), f"$.{spec.key}").try_cast("int").alias(spec.key)
     rejects = dec.rejects(records, {spec.name: spec}).join(records.select(*POSITION, named).distinct(), list(POSITION), "left")
     rejects.write.parquet(f"{base}/rejects")
 

@@ -4,7 +4,9 @@ Python UDF runs in a decode or merge plan, and point lookups read one bucket."""
 import io
 from contextlib import redirect_stdout
 
-from changeflow.plans import decoding, mirror, monitoring, storage
+from changeflow.operators import decode
+from changeflow.plans import mirror, monitoring, storage
+from changeflow.sources.parquet import change_records, table_specs
 
 
 def plan(df):
@@ -25,13 +27,13 @@ def test_current_products_plan(spark, small):
 
 
 def test_rejects_read_and_parse_the_log_once(spark, small):
-    text = plan(decoding.decode_rejects(spark, small))
+    text = plan(decode.rejects(change_records(spark, small), table_specs(spark, small)))
     assert text.count("from_json") == 1
 
 
 def test_no_python_in_decode_and_monitoring_plans(spark, small):
     for df in [
-        decoding.decode_rejects(spark, small),
+        decode.rejects(change_records(spark, small), table_specs(spark, small)),
         monitoring.late_change_settlement(spark, small),
         monitoring.product_history_scd2(spark, small),
     ]:

@@ -7,13 +7,15 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from changeflow.functions.envelope import RECORD_SCHEMA
+from changeflow.operators import decode, merge
 from changeflow.plans import streams
-from changeflow.sources.feeds import file_stream, from_start, resolve_start, write_feed
+from changeflow.sources.feeds import file_stream, from_start, resolve_start, table_stream, write_feed
 from changeflow.sources.parquet import change_records, load
 from changeflow.storage.mirror import MirrorTable
 from changeflow.streaming.clicks import RAW_SCHEMA, ClickIngest, WindowedClickCounts
-from changeflow.streaming.ingest import CdcIngest, RejectedRecord
-from records import SPECS, envelope, product, records
+from changeflow.streaming.ingest import BoundedIngest, CdcIngest, RejectedRecord
+from records import PRODUCTS, SPECS, envelope, product, records
 
 P = "shop.public.products"
 
@@ -139,3 +141,31 @@ def test_timed_trigger_runs_micro_batches_until_stopped(spark, small, tmp_path,
     from changeflow.plans import mirror
 
     assert ingest.tables["products"].current().count() == mirror.products_current(spark, small).count()
+
+
+def test_a_backlog_is_worked_off_in_bounded_commits(spark, test_db, tmp_path):
+    """The run stops inside the second commit of its only micro-batch, and then starts again."""
+    rows = [("shop.public.products", 0, i, envelope("u" if i % 7 else "d", product(i % 5, "a"), product(i % 5, "a"), ts_ms=i)) for i in range(23)]
+    records(spark, rows).coalesce(1).write.parquet(str(tmp_path / "cdc_records.parquet"))
+    names = {"products": f"products_{uuid.uuid4().hex[:6]}"}
+
+    def run(after=None):
+        ingest = BoundedIngest(
+            spark, {"products": PRODUCTS}, str(tmp_path / "tables"), rows_per_commit=10, database=test_db, names=names, mode="mor", after_batch=after
+        ).open()
+        ingest.run_until_caught_up(table_stream(spark, str(tmp_path), "cdc_records", RECORD_SCHEMA, places=True))
+        return ingest
+
+    def stop(commit):
+        if commit == 2:
+            raise RuntimeError("stopped")
+
+    with pytest.raises(Exception, match="stopped"):
+        run(stop)
+    ingest = run()
+    found = [tuple(r) for r in ingest.progress().orderBy("commit_no").collect()]
+    assert [r[1:3] for r in found] == [(1, 10), (2, 10), (3, 3)]
+    expected = merge.current(decode.valid_changes(records(spark, rows), PRODUCTS), PRODUCTS)
+    live = ingest.current().select(expected.columns)
+    assert sorted(map(tuple, live.collect())) == sorted(map(tuple, expected.collect())) and found[-1][3] == live.count()
+    assert ingest.tables["products"].log().count() == 23

@@ -34,6 +34,16 @@ def test_text_fields_hold_text_only(spark):
     assert rows[6].reason == "not_null"
 
 
+def test_operations_and_numbers_are_typed(spark):
+    spec = TableSpec("products", "shop.public.products", "id", "name", (*FIELDS[:2], ("weight", "double", True)), order_by="ts_ms")
+    row = '{"id":1,"name":"a","weight":%s}'
+    values = [_change(row % w) for w in ("1.5", "2", '"NaN"', '"Infinity"', '"1.5"')]
+    values += [_change(row % "1").replace('"u"', op) for op in ("5", "null", "true")]
+    rows = decode.decode(_records(spark, values), spec).orderBy("offset").collect()
+    assert [r.weight for r in rows[:5]] == [1.5, 2.0, None, None, None]
+    assert [(r.op, r.reason) for r in rows[5:]] == [(None, "op")] * 3
+
+
 def test_topics_reach_their_table_by_their_third_part(spark):
     value = [_change('{"id":1,"name":"a"}')]
     for topic, found in (("eu.other.products", 1), ("products", 0), ("a.b.c.products", 0), ("a.b.xproducts", 0)):
