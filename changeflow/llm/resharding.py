@@ -151,7 +151,7 @@ class ShardedCorpus:
                     parts[b] = over
                 at += b.bytes
         if parts:
-            moved = self._read(list(parts)).join(self._routes(parts), _NAME)
+            moved = self._read(list(parts)).join(F.broadcast(self._routes(parts)), _NAME)  # a few routes for each block
             place = F.struct("file", "row")
             here = (F.col("after").isNull() | (place > F.col("after"))) & (F.col("upto").isNull() | (place <= F.col("upto")))
             moved = moved.where(here).select("doc", "size", F.col("target").alias("shard"))
