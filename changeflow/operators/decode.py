@@ -71,7 +71,12 @@ def _parse(base: DataFrame, row_schema: T.StructType) -> DataFrame:
     return parsed.select("*", F.explode(F.array(payload_of(F.col("_envelopes"), row_schema))).alias("_payload")).drop("_envelopes")
 
 
-def decode(records: DataFrame, spec: TableSpec, keep_raw: bool = False) -> DataFrame:
+def _record_key(kept: bool) -> list[Column]:
+    """The transport key as text, for those who must know whose record an unusable value was."""
+    return [utf8_text("key").alias("record_key")] if kept else []
+
+
+def decode(records: DataFrame, spec: TableSpec, keep_raw: bool = False, keep_key: bool = False) -> DataFrame:
     """Change rows of one table: position, transport time, envelope fields, image columns, reason.
 
     ``reason`` is null for a valid change, else the first of ``parse op image id not_null`` that
@@ -85,6 +90,7 @@ def decode(records: DataFrame, spec: TableSpec, keep_raw: bool = False) -> DataF
         "offset",
         "timestamp",
         utf8_text("value").alias("str_data"),
+        *_record_key(keep_key),
     )
     # The value is parsed once, inside a one-element generator: filters on fields derived from
     # the payload stay above it instead of being pushed down with the parse copied into them.
@@ -108,6 +114,8 @@ def decode(records: DataFrame, spec: TableSpec, keep_raw: bool = False) -> DataF
     cols += [image.getField(c).alias(c) for c in spec.columns]
     if keep_raw:
         cols.append("str_data")
+    if keep_key:
+        cols.append("record_key")
     return parsed.select(*cols)
 
 
@@ -122,7 +130,7 @@ def union_row_schema(specs: dict[str, TableSpec]) -> T.StructType | None:
     return T.StructType([T.StructField(n, t) for n, t in fields.items()])
 
 
-def decode_all(records: DataFrame, specs: dict[str, TableSpec], keep_raw: bool = False) -> DataFrame | None:
+def decode_all(records: DataFrame, specs: dict[str, TableSpec], keep_raw: bool = False, keep_key: bool = False) -> DataFrame | None:
     """Change rows of every registered table in one pass over the log, or None when not possible.
 
     All registered topics are parsed once with a union of the tables' row schemas (possible when
@@ -144,6 +152,7 @@ def decode_all(records: DataFrame, specs: dict[str, TableSpec], keep_raw: bool =
             "offset",
             "timestamp",
             utf8_text("value").alias("str_data"),
+            *_record_key(keep_key),
         )
         .where(F.col("table_name").isNotNull())
     )
@@ -179,6 +188,8 @@ def decode_all(records: DataFrame, specs: dict[str, TableSpec], keep_raw: bool =
     ]
     if keep_raw:
         cols.append("str_data")
+    if keep_key:
+        cols.append("record_key")
     return parsed.select(*cols)
 
 
@@ -201,24 +212,24 @@ def distinct_positions(records: DataFrame, keys: tuple[str, ...] = ("topic", "pa
     return once.unionByName(copies)
 
 
-def rejects(records: DataFrame, specs: dict[str, TableSpec]) -> DataFrame:
+def rejects(records: DataFrame, specs: dict[str, TableSpec], keep_key: bool = False) -> DataFrame:
     """Records with a value that cannot be applied, one row per position, each with one reason.
 
     ``topic`` rejects are records of malformed or unregistered topics; the rest come from the
-    table decoders.  ``raw`` is the value as UTF-8 text.
+    table decoders.  ``raw`` is the value as UTF-8 text; with ``keep_key``, ``record_key`` is the record's key.
     """
     other = (
         drop_tombstones(records)
         .where(registered_table(specs).isNull())
-        .select("topic", "partition", "offset", F.lit("topic").alias("reason"), utf8_text("value").alias("raw"))
+        .select("topic", "partition", "offset", F.lit("topic").alias("reason"), utf8_text("value").alias("raw"), *_record_key(keep_key))
     )
-    cols = ["topic", "partition", "offset", "reason", F.col("str_data").alias("raw")]
-    combined = decode_all(records, specs, keep_raw=True)
+    cols = ["topic", "partition", "offset", "reason", F.col("str_data").alias("raw"), *(["record_key"] if keep_key else [])]
+    combined = decode_all(records, specs, keep_raw=True, keep_key=keep_key)
     if combined is not None:
         parts = [other, combined.where(F.col("reason").isNotNull()).select(*cols)]
     else:
         parts = [other] + [
-            decode(records, spec, keep_raw=True).where(F.col("reason").isNotNull()).select(*cols)
+            decode(records, spec, keep_raw=True, keep_key=keep_key).where(F.col("reason").isNotNull()).select(*cols)
             for spec in specs.values()
         ]
     return reduce(DataFrame.unionByName, parts).distinct()

@@ -115,6 +115,22 @@ def erase_deleted_customers(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(log.schema).parquet(f"{base}/log-erased").select("partition", "offset", *spec.columns, "op", "ts_ms")
 
 
+def customer_erasure_requests(
+    spark: SparkSession, root: str, ids: tuple[int, ...] = (1, 2, 3, 4, 5), at: datetime = MID_PERIOD
+) -> DataFrame:
+    """Erase the customers ``ids`` at the moment ``at`` from all that is stored, while changes go on arriving.
+
+    Returns the customers table at the end.  An erased customer is there again only if a change made after ``at`` says so.
+    """
+    specs, records = {"customers": table_specs(spark, root)["customers"]}, change_records(spark, root)
+    names = {"customers": f"customers_{unique_suffix()}"}
+    ingest = CdcIngest(spark, specs, run_folder(spark, "requests"), database=work_database(spark), names=names).open()
+    ingest.process(records.where(F.col("timestamp") < F.lit(at)), 0)
+    ingest.erase("customers", spark.createDataFrame([(i,) for i in ids], "id int"), at)
+    ingest.process(records.where(F.col("timestamp") >= F.lit(at)), 1)
+    return ingest.tables["customers"].current()
+
+
 class ProductSummary:
     """A stored products table and its summary per name, both refreshed from new changes alone.
 
@@ -201,6 +217,13 @@ SELECT "partition", "offset", id, CASE WHEN last_op <> 'd' THEN first_name END,
        CASE WHEN last_op <> 'd' THEN email END, op, ts_ms
 FROM customers_ranked JOIN newest USING (id) WHERE last_op <> 'd' OR rn = 1"""
 
+_ERASED_AT = "TIMESTAMPTZ '2026-03-15 00:00:00+00'"
+CUSTOMER_ERASURE_REQUESTS_SQL = "WITH " + q.valid_cte("customers") + f""", counted AS (
+  SELECT * FROM customers_valid
+  WHERE id NOT BETWEEN 1 AND 5 OR ("timestamp" >= {_ERASED_AT} AND ts_ms > epoch_ms({_ERASED_AT}))
+), """ + q.ranked_cte("customers", source="counted") + """
+SELECT id, first_name, last_name, email, op, ts_ms FROM customers_ranked WHERE rn = 1 AND op <> 'd'"""
+
 PRODUCT_SUMMARY_REFRESH_SQL = "WITH " + q.ranked_cte("products") + """
 SELECT name, count(*), count(weight), sum(weight), max(ts_ms) FROM products_ranked WHERE rn = 1 AND op <> 'd' GROUP BY name"""
 
