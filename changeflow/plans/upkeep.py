@@ -19,6 +19,7 @@ from changeflow.sources.parquet import change_records, load, table_specs
 from changeflow.spec import TableSpec, load_specs
 from changeflow.storage.layout import dir_value
 from changeflow.storage.mirror import MirrorTable
+from changeflow.streaming.conversion import convert
 from changeflow.streaming.ingest import BoundedIngest, CdcIngest, RedefinedIngest
 
 HOUR_MS = 3_600_000
@@ -57,6 +58,18 @@ def definition_change_ingest(spark: SparkSession, root: str) -> DataFrame:
     return wide_rows(_ingest(spark, root, RedefinedIngest, periods, "redefined", old | new))
 
 
+def definition_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Fill the mirrored tables by ``table_specs``, then convert them to ``table_specs_next``; all rows afterwards.
+
+    Columns and records that the old definitions left out come from the change log.
+    """
+    old, new, suffix = table_specs(spark, root), load_specs(load(spark, root, "table_specs_next")), unique_suffix()
+    own, records = {name: f"{name}_{suffix}" for name in old | new}, change_records(spark, root)
+    ingest = CdcIngest(spark, old, run_folder(spark, "backfill"), database=work_database(spark), names=own).open()
+    ingest.process(records, 0)
+    return wide_rows(convert(ingest, new, records, own))
+
+
 def rejects_replay(spark: SparkSession, root: str) -> DataFrame:
     """Apply quarantined records again once the table definitions are corrected; what became of each.
 
@@ -248,6 +261,12 @@ SELECT * EXCLUDE ("partition", "offset", r) FROM (
   FROM ({" UNION ALL ".join(_defined_rows(name) for name in _DEFINED)})
 ) WHERE r = 1 AND op <> 'd'"""
 
+_NEWLY_DEFINED = [_defined_rows(name).partition(" WHERE ")[0] for name in _DEFINED[2:]]
+DEFINITION_BACKFILL_SQL = _ALL_DEFINED + f"""
+SELECT * EXCLUDE ("partition", "offset", r) FROM (
+  SELECT *, row_number() OVER (PARTITION BY table_name, id {_BY_NEWEST}) AS r FROM ({" UNION ALL ".join(_NEWLY_DEFINED)})
+) WHERE r = 1 AND op <> 'd'"""
+
 _PLACE = 'topic, "partition", "offset"'
 REJECTS_REPLAY_SQL = _ALL_DEFINED + f""",
 stored AS (

@@ -27,12 +27,13 @@ from pyspark.sql import types as T
 
 from changeflow.functions.envelope import POSITION
 from changeflow.operators import merge
-from changeflow.session import delete_folder, unique_suffix
+from changeflow.session import delete_folder, folder_exists, unique_suffix
 from changeflow.spec import TableSpec
 from changeflow.storage.layout import clear_partitions, dir_column, dir_value, finish_switch, replace_partitions, switch_table, write_tasks
 
 LAST_FOLDED = "changeflow.last_folded_batch"
 LAST_COMMIT = "changeflow.last_folded_commit"
+GENERATION = "changeflow.generation"
 # Log rows of one batch are dealt to files by spans of this many offsets.
 OFFSETS_PER_FILE = 1_000_000
 
@@ -44,6 +45,9 @@ class MirrorTable:
     compact once ``compact_batches`` commits and ``compact_bytes`` log bytes are pending).  With
     ``keep_batches`` every commit ends by pruning the log to what that many batches need.  Where commits span many
     batches, ``log_by_batch=False`` saves a log folder for each; it must stay the same for a table.
+
+    A table converted to another definition (``storage.conversion``) has its backing tables and folder under the name
+    of a ``generation``, which the view ``n`` tells.  One that is not ``published`` yet has a view of its own.
     """
 
     def __init__(
@@ -58,6 +62,8 @@ class MirrorTable:
         compact_bytes: int = 1000,
         keep_batches: int | None = None,
         log_by_batch: bool = True,
+        generation: str | None = None,
+        published: bool = True,
     ):
         mode = mode or spec.mode
         if mode not in ("cow", "mor"):
@@ -67,35 +73,46 @@ class MirrorTable:
         self.mode = mode
         self.name = name or spec.name
         self.db = database
-        self.root = f"{base.rstrip('/')}/{spec.name}"
+        self.published = published
+        self.generation = self._present_generation() if generation is None else generation
+        self.stored = f"{self.name}__{self.generation}" if self.generation else self.name
+        self.base = base.rstrip("/")
+        self.root = f"{self.base}/{spec.name}" + (f"-{self.generation}" if self.generation else "")
         self.compact_batches = compact_batches
         self.compact_bytes = compact_bytes
         self.keep_batches = keep_batches
         self.log_parts = ["_batch_id", "_commit"] if log_by_batch else ["_commit"]
         self._made: str | None = None  # the current state folder, if this object wrote it
         self._made_log: str | None = None
+        self.made_here = False  # whether this object made the folder of the table
         self.part = dir_column(spec.partition_by) if spec.partition_by else None
 
     # ----- names and schemas -----------------------------------------------------------------
+    def _present_generation(self) -> str:
+        if not self.spark.catalog.tableExists(f"{self.db}.{self.name}"):
+            return ""
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.db}.{self.name}").collect()
+        return next((r["value"] for r in rows if r["key"] == GENERATION), "")
+
     @property
     def view(self) -> str:
-        return f"{self.db}.{self.name}"
+        return f"{self.db}.{self.name if self.published else self.stored}"
 
     @property
     def ro_view(self) -> str:
-        return f"{self.db}.{self.name}_ro"
+        return f"{self.view}_ro"
 
     @property
     def state_table(self) -> str:
-        return f"{self.db}.{self.name}__state"
+        return f"{self.db}.{self.stored}__state"
 
     @property
     def log_table(self) -> str:
-        return f"{self.db}.{self.name}__log"
+        return f"{self.db}.{self.stored}__log"
 
     @property
     def history_table(self) -> str:
-        return f"{self.db}.{self.name}__history"
+        return f"{self.db}.{self.stored}__history"
 
     @property
     def commits_path(self) -> str:
@@ -155,6 +172,7 @@ class MirrorTable:
         """
         if replace:
             self.drop_from_catalog()
+        self.made_here = not folder_exists(self.spark, self.root)
         empty = self.spark.createDataFrame([], self.state_schema())
         writer = empty.write.format("parquet").option("path", f"{self.root}/state")
         if self.part:
@@ -217,16 +235,17 @@ WHERE NOT _is_deleted"""
         """(Re)create the user-facing views; merge-on-read views name the pending batches."""
         cols = [*self.spec.columns, "op", "ts_ms"]
         sel = ", ".join(f"`{c}`" for c in cols)
+        told = f"TBLPROPERTIES ('{GENERATION}' = '{self.generation}')"
         state_live = f"SELECT {sel} FROM {self.state_table} WHERE NOT _is_deleted"
         if self.mode == "cow":
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.view} AS {state_live}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.view} {told} AS {state_live}")
             return
         both = ", ".join(f"`{c}`" for c in [*self.spec.columns, "op", "ts_ms", "_is_deleted", "partition", "offset"])
         sources = (
             f"SELECT {both} FROM {self.state_table} UNION ALL "
             f"SELECT {both} FROM {self.log_table} WHERE {self._pending_filter()}"
         )
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.view} AS {self._merged_sql(sources)}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.view} {told} AS {self._merged_sql(sources)}")
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.ro_view} AS {state_live}")
 
     def refresh(self) -> None:

@@ -12,7 +12,9 @@ from changeflow.streaming.ingest import CdcIngest, RedefinedIngest
 from records import CUSTOMERS, PRODUCTS, envelope, product, records
 
 P = "shop.public.products"
-JOBS = ["definition_change_ingest", "rejects_replay", "ingest_with_retention", "erase_deleted_customers", "customer_erasure_requests", "product_summary_refresh"]
+JOBS = [
+    "definition_change_ingest", "definition_backfill", "rejects_replay", "ingest_with_retention", "erase_deleted_customers", "customer_erasure_requests", "product_summary_refresh",
+]
 
 
 @pytest.mark.parametrize("name", JOBS)
