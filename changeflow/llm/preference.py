@@ -10,11 +10,18 @@ END = "<|end|>\n"
 
 
 def _header(turn: Column) -> Column:
-    return F.concat(F.lit("<|"), F.coalesce(turn["role"], F.lit("user")), F.lit("|>\n"))
+    return F.concat(F.lit("<|"), turn["role"], F.lit("|>\n"))
 
 
 def _text(turn: Column) -> Column:
-    return F.concat(F.coalesce(turn["text"], F.lit("")), F.lit(END))
+    return F.concat(turn["text"], F.lit(END))
+
+
+def _turns(side: str) -> Column:
+    """The turns of a conversation, with no nulls left in them."""
+    turns = F.coalesce(F.filter(F.col(side).cast(TURNS), lambda t: t.isNotNull()), F.array().cast(TURNS))
+    said = {"role": F.lit("user"), "text": F.lit("")}
+    return F.transform(turns, lambda t: F.struct(*[F.coalesce(t[c], other).alias(c) for c, other in said.items()]))
 
 
 def _render(turns: Column) -> Column:
@@ -44,8 +51,8 @@ def preference_format(pairs: DataFrame, key: str = "pair_id") -> DataFrame:
     empty, and a null role is a user's.  Equal conversations give two empty completions.  Each row
     gets its own row back.
     """
-    sides = {side: F.coalesce(F.filter(F.col(side).cast(TURNS), lambda t: t.isNotNull()), F.array().cast(TURNS)) for side in ("chosen", "rejected")}
-    pairs = pairs.select(key, *(turns.alias(side) for side, turns in sides.items()))
+    sides = ("chosen", "rejected")
+    pairs = pairs.select(key, *(_turns(side).alias(side) for side in sides))
     apart = F.array_position(F.zip_with("chosen", "rejected", lambda a, b: a.eqNullSafe(b)), False)
     longest = F.greatest(F.size("chosen"), F.size("rejected"))
     pairs = pairs.withColumn("shared", F.when(apart > 0, apart - 1).otherwise(longest).cast("int"))
