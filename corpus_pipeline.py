@@ -1,4 +1,8 @@
-"""From raw documents to packed training sequences, one written table after another."""
+"""From raw documents to packed training sequences, one written table after another.
+
+Every stage takes texts of any length and tables without rows.  Documents have a ``doc_id``; a null text counts as an
+empty one, which is never toxic, repeated or contaminated by itself.  Other columns pass through, whatever their names.
+"""
 
 from __future__ import annotations
 
@@ -16,12 +20,29 @@ from changeflow.session import run_folder
 from changeflow.sources.parquet import load
 
 MOST_TOXIC = 0.3
+ASIDE = "_input_"
+
+
+def _aside(docs: DataFrame, *taken: str) -> DataFrame:
+    """Give columns another name while an operator adds some called ``taken``."""
+    return docs.withColumnsRenamed({c: ASIDE + c for c in docs.columns if c.lower() in taken})
+
+
+def _back(docs: DataFrame, columns: list[str]) -> DataFrame:
+    return docs.select(*[F.col(ASIDE + c).alias(c) if ASIDE + c in docs.columns else F.col(c) for c in columns])
+
+
+def _whole_characters(data: F.Column) -> F.Column:
+    """Bytes as text, without characters of which only a part is left; U+FFFD that was in the text stays."""
+    text = F.replace(F.replace(data.cast("string"), F.lit("\ufdd0"), F.lit("\ufdd0a")), F.lit("\ufffd"), F.lit("\ufdd0b"))
+    text = F.replace(F.make_valid_utf8(text), F.lit("\ufffd"), F.lit(""))
+    return F.replace(F.replace(text, F.lit("\ufdd0b"), F.lit("\ufffd")), F.lit("\ufdd0a"), F.lit("\ufdd0"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep documents that a model of the labelled ones scores under ``MOST_TOXIC``."""
     model = fit(docs, load(spark, root, "labels"))
-    return score(docs, model).where(F.col("toxicity") < MOST_TOXIC).drop("toxicity")
+    return _back(score(_aside(docs, "toxicity"), model).where(F.col("toxicity") < MOST_TOXIC), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -32,11 +53,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages of 200 bytes or more that occur elsewhere; a character cut in two goes as a whole."""
-    cut = without_repeats(docs)
-    rest = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    text = F.when(F.col("n_removed") > 0, rest).otherwise(F.col("text"))
+    cut = without_repeats(_aside(docs, "kept", "n_removed", "n_spans"))
+    text = F.when(F.col("n_removed") > 0, _whole_characters(F.col("kept"))).otherwise(F.col("text"))
     changed = {"text": text} | ({"n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
-    return cut.withColumns(changed).select(docs.columns)
+    return _back(cut.withColumns(changed), docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
