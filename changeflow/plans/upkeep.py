@@ -12,6 +12,7 @@ from changeflow.functions.envelope import POSITION, RECORD_SCHEMA
 from changeflow.operators import decode as dec
 from changeflow.operators import merge
 from changeflow.plans import sql_common as q
+from changeflow.plans.mirror import SNAPSHOT_START_MS
 from changeflow.plans.streams import wide_rows
 from changeflow.session import delete_folder, run_folder, unique_suffix, work_database
 from changeflow.sources.feeds import table_stream
@@ -19,10 +20,12 @@ from changeflow.sources.parquet import change_records, load, table_specs
 from changeflow.spec import TableSpec, load_specs
 from changeflow.storage.layout import dir_value
 from changeflow.storage.mirror import MirrorTable
+from changeflow.storage.snapshots import SnapshotLoad
 from changeflow.streaming.conversion import convert
 from changeflow.streaming.ingest import BoundedIngest, CdcIngest, RedefinedIngest
 
 HOUR_MS = 3_600_000
+SOURCES = {"products": "product_source", "customers": "customer_source"}
 MID_PERIOD = datetime(2026, 3, 15, tzinfo=timezone.utc)
 
 
@@ -58,6 +61,33 @@ def definition_change_ingest(spark: SparkSession, root: str) -> DataFrame:
     return wide_rows(_ingest(spark, root, RedefinedIngest, periods, "redefined", old | new))
 
 
+class LoadedIngest(CdcIngest):
+    """An ingest of tables that are loaded from their source, so it leaves out the snapshot reads in the log."""
+
+    def changes(self, batch: DataFrame, spec: TableSpec, batch_id: int) -> DataFrame:
+        return super().changes(batch, spec, batch_id).where("op <> 'r'")
+
+
+def resumable_snapshot(
+    spark: SparkSession, root: str, snapshot_ms: int = SNAPSHOT_START_MS, width: int = 2000, cut: datetime = MID_PERIOD
+) -> DataFrame:
+    """Load the source tables in ranges of ``width`` ids between the changes before ``cut`` and those after it.
+
+    Returns what became of the source rows of each range in the mirrored tables.
+    """
+    specs, records, suffix = table_specs(spark, root), change_records(spark, root), unique_suffix()
+    own = {name: f"{name}_{suffix}" for name in specs}
+    ingest = LoadedIngest(spark, specs, run_folder(spark, "snapshot"), database=work_database(spark), names=own).open()
+    ingest.process(records.where(F.col("timestamp") < F.lit(cut)), 0)
+    loads = {name: SnapshotLoad(ingest.tables[name], load(spark, root, source), snapshot_ms, width) for name, source in SOURCES.items()}
+    for table_load in loads.values():
+        for _ in table_load.open().run():
+            pass
+    ingest.process(records.where(F.col("timestamp") >= F.lit(cut)), 1)
+    parts = [x.outcome().select(F.lit(name).alias("table_name"), "range_no", "source_rows", "kept", "replaced", "deleted") for name, x in loads.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def definition_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Fill the mirrored tables by ``table_specs``, then convert them to ``table_specs_next``; all rows afterwards.
 
@@ -282,3 +312,16 @@ stored AS (
 )
 SELECT {_PLACE}, id, CASE WHEN r = 1 THEN 'applied' WHEN r > 1 THEN 'stale' ELSE 'invalid' END
 FROM rejects LEFT JOIN ranked USING ({_PLACE})"""
+
+
+def _loaded(table: str, source: str) -> str:
+    return f"""SELECT '{table}' AS table_name, CAST(floor(s.id / 2000) AS BIGINT), count(*), count(*) FILTER (w.op IS NULL),
+       count(*) FILTER (w.op IN ('c', 'u')), count(*) FILTER (w.op = 'd')
+FROM {source} s LEFT JOIN (
+  SELECT id, op FROM {table}_valid WHERE op <> 'r' AND ts_ms >= {SNAPSHOT_START_MS}
+  QUALIFY row_number() OVER (PARTITION BY id {_BY_NEWEST}) = 1) w USING (id) GROUP BY ALL"""
+
+
+RESUMABLE_SNAPSHOT_SQL = (
+    f"WITH {q.valid_cte('products')}, {q.valid_cte('customers')} " + " UNION ALL ".join(_loaded(*pair) for pair in SOURCES.items())
+)

@@ -413,12 +413,14 @@ WHERE NOT _is_deleted"""
             self.retain(self.keep_batches)
         self.refresh()
 
-    def correct(self, changes: DataFrame) -> None:
+    def correct(self, changes: DataFrame, number: int | None = None) -> None:
         """Bring changes that a stream could not apply into the log and the state, outside its commits.
 
-        Such corrections have negative batch and commit numbers, so no later micro-batch replaces them.
+        Such corrections have negative batch and commit numbers, so no later micro-batch replaces them.  One that is
+        given its ``number`` replaces what it wrote before.
         """
-        number = min(self.log_folders().agg(F.min("_commit")).first()[0] or 0, 0) - 1
+        if number is None:
+            number = min(self.log_folders().agg(F.min("_commit")).first()[0] or 0, 0) - 1
         self.append_log(changes.withColumn("_batch_id", F.lit(number).cast("bigint")), number)
         written = self.log().where(F.col("_commit") == F.lit(number))
         if not written.isEmpty():

@@ -13,7 +13,7 @@ from records import CUSTOMERS, PRODUCTS, envelope, product, records
 
 P = "shop.public.products"
 JOBS = [
-    "definition_change_ingest", "definition_backfill", "rejects_replay", "ingest_with_retention", "erase_deleted_customers", "customer_erasure_requests", "product_summary_refresh",
+    "definition_change_ingest", "definition_backfill", "resumable_snapshot", "rejects_replay", "ingest_with_retention", "erase_deleted_customers", "customer_erasure_requests", "product_summary_refresh",
 ]
 
 
