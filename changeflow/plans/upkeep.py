@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from functools import reduce
 
@@ -26,6 +27,8 @@ from changeflow.streaming.ingest import BoundedIngest, CdcIngest, RedefinedInges
 
 HOUR_MS = 3_600_000
 SOURCES = {"products": "product_source", "customers": "customer_source"}
+# Commits that a snapshot's ranges are shared out to; each may rewrite the whole stored table.
+LOAD_COMMITS = 4
 MID_PERIOD = datetime(2026, 3, 15, tzinfo=timezone.utc)
 
 
@@ -79,10 +82,18 @@ def resumable_snapshot(
     own = {name: f"{name}_{suffix}" for name in specs}
     ingest = LoadedIngest(spark, specs, run_folder(spark, "snapshot"), database=work_database(spark), names=own).open()
     ingest.process(records.where(F.col("timestamp") < F.lit(cut)), 0)
-    loads = {name: SnapshotLoad(ingest.tables[name], load(spark, root, source), snapshot_ms, width) for name, source in SOURCES.items()}
-    for table_load in loads.values():
-        for _ in table_load.open().run():
+
+    def load_source(name: str) -> SnapshotLoad:
+        source = load(spark, root, SOURCES[name])
+        first, last = source.agg(F.min(specs[name].key), F.max(specs[name].key)).first()
+        ranges = 1 if first is None else last // width - first // width + 1
+        started = SnapshotLoad(ingest.tables[name], source, snapshot_ms, width, per_commit=-(-ranges // LOAD_COMMITS)).open()
+        for _ in started.run():
             pass
+        return started
+
+    with ThreadPoolExecutor(max_workers=len(SOURCES)) as pool:  # tables are independent
+        loads = dict(zip(SOURCES, pool.map(load_source, SOURCES), strict=True))
     ingest.process(records.where(F.col("timestamp") >= F.lit(cut)), 1)
     parts = [x.outcome().select(F.lit(name).alias("table_name"), "range_no", "source_rows", "kept", "replaced", "deleted") for name, x in loads.items()]
     return reduce(DataFrame.unionByName, parts)
