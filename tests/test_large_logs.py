@@ -2,8 +2,10 @@
 
 import uuid
 
+from pyspark.sql import functions as F
+
 from changeflow.functions.envelope import RECORD_SCHEMA
-from changeflow.sources.feeds import table_stream
+from changeflow.sources.feeds import table_stream, write_feed
 from changeflow.streaming.ingest import BoundedIngest, CdcIngest
 from records import PRODUCTS, envelope, product, records
 
@@ -22,3 +24,10 @@ def test_each_commit_of_a_backlog_reads_its_own_records(spark, tmp_path, test_db
     assert [(k, rows) for k, rows, _ in seen] == [(1, 2), (2, 2), (3, 1)]
     assert len(set.union(*(files for _, _, files in seen))) == sum(len(files) for _, _, files in seen)
     assert not [f for f in (tmp_path / "out").iterdir() if f.name.startswith("parts-")]
+
+
+def test_feed_slices_deal_records_by_position(spark, tmp_path):
+    copies = _log(spark, 1).crossJoin(spark.range(64)).drop("id")
+    feed = spark.read.option("recursiveFileLookup", "true").parquet(write_feed(copies, f"{tmp_path}/feed", 1))
+    assert feed.count() == 64
+    assert feed.select(F.input_file_name()).distinct().count() == 1
