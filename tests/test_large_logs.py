@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from changeflow.functions.envelope import RECORD_SCHEMA
+from changeflow.plans.storage import record_batches
 from changeflow.sources.feeds import table_stream, write_feed
 from changeflow.streaming.ingest import BoundedIngest, CdcIngest
 from records import PRODUCTS, envelope, product, records
@@ -31,3 +32,10 @@ def test_feed_slices_deal_records_by_position(spark, tmp_path):
     feed = spark.read.option("recursiveFileLookup", "true").parquet(write_feed(copies, f"{tmp_path}/feed", 1))
     assert feed.count() == 64
     assert feed.select(F.input_file_name()).distinct().count() == 1
+
+
+def test_batch_numbers_are_found_without_reading_values(spark, tmp_path):
+    _log(spark, 3).write.parquet(f"{tmp_path}/log")
+    batches = record_batches(spark.read.parquet(f"{tmp_path}/log"), PRODUCTS)
+    assert batches.count() == 3
+    assert "value" not in batches._jdf.queryExecution().executedPlan().toString()
