@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from changeflow.functions.envelope import RECORD_SCHEMA
 from changeflow.plans.storage import record_batches
 from changeflow.sources.feeds import table_stream, write_feed
+from changeflow.storage.mirror import MirrorTable
 from changeflow.streaming.ingest import BoundedIngest, CdcIngest
 from records import PRODUCTS, envelope, product, records
 
@@ -39,3 +40,8 @@ def test_batch_numbers_are_found_without_reading_values(spark, tmp_path):
     batches = record_batches(spark.read.parquet(f"{tmp_path}/log"), PRODUCTS)
     assert batches.count() == 3
     assert "value" not in batches._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_large_batch_is_written_to_the_log_by_several_tasks(spark):
+    rows = spark.range(400_000).select(F.lit(0).alias("_batch_id"), F.col("id").alias("offset"))
+    assert MirrorTable._by_batch(rows).select(F.spark_partition_id()).distinct().count() > 1
