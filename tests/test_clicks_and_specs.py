@@ -1,9 +1,14 @@
 """Click parsing and normalisation, and checks of table definitions (rows made up for the tests)."""
 
 import datetime as dt
+import json
+
+import pytest
 
 from changeflow.functions import clicks as fc
+from changeflow.operators.clicks import CLICK_FIELDS
 from changeflow.operators.specs import validate_table_specs
+from changeflow.sources import clicks as files
 
 
 def test_timestamp_parsing(spark):
@@ -56,3 +61,22 @@ def test_table_definition_problems(spark):
         ("nullkey", False, ["nullable_key"]),
         ("products", True, []),
     ]
+
+
+@pytest.mark.parametrize("mounted", [True, False])
+def test_click_files_hold_one_batch_each(spark, tmp_path, monkeypatch, mounted):
+    if not mounted:
+        monkeypatch.setattr(files, "mounted_path", lambda *_: None)
+    rows = [(f"e{i:02d}", None, "click", f"2026-03-01T00:00:{i:02d}", None, "s", 'a"\n\u2028é', None, 0) for i in range(25)]
+    events = spark.createDataFrame(
+        rows, ", ".join(f"{c} {'long' if c == 'user_id' else 'string'}" for c in CLICK_FIELDS) + ", batch_id int"
+    )
+    files.write_jsonl_batches(events, f"{tmp_path}/file_number=7", 10)
+    written = [p for p in (tmp_path / "file_number=7").rglob("*.json") if p.is_file()]
+    ids = sorted([json.loads(line)["event_id"] for line in p.read_bytes().splitlines()] for p in written)
+    assert ids == [[r[0] for r in rows[at : at + 10]] for at in (0, 10, 20)]
+    assert list(json.loads(written[0].read_bytes().splitlines()[0])) == CLICK_FIELDS
+    if mounted:
+        assert len({p.parent for p in written}) == 1, "a folder for each file takes longer to list than the file to read"
+    got = sorted(files.read_jsonl_batches(spark, f"{tmp_path}/file_number=7").collect())
+    assert got == [(i // 10, *r[:-1]) for i, r in enumerate(rows)]
