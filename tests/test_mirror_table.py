@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from changeflow.operators import decode as dec
 from changeflow.operators import merge
+from changeflow.storage import mirror
 from changeflow.storage.layout import dir_value
 from changeflow.storage.mirror import MirrorTable
 from changeflow.streaming.ingest import CdcIngest
@@ -69,6 +70,40 @@ def test_untouched_partitions_keep_their_files(spark, test_db, tmp_path):
     assert sorted(os.listdir(folder)) == before
 
 
+def test_a_commit_reads_whole_stored_rows_only_to_write_them_again(spark, test_db, tmp_path, monkeypatch):
+    t = _table(spark, test_db, tmp_path)
+    t.apply(_changes(spark, FEED[:3], 0), commit_id=0)
+    plans = []
+
+    def planned(df, table, write=mirror.replace_partitions):
+        if table == t.state_table:
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, table)
+
+    monkeypatch.setattr(mirror, "replace_partitions", planned)
+    t.apply(_changes(spark, FEED[3:], 1), commit_id=1)
+    scans = {line.partition("FileScan parquet [")[2] for line in plans[0].splitlines()}  # of folders; tables are named before the bracket
+    assert len([scan for scan in scans if "description" in scan.partition("]")[0]]) == 1
+
+
+def test_changes_that_lose_leave_stored_rows_and_counts_alone(spark, test_db, tmp_path):
+    t = _table(spark, test_db, tmp_path)
+    first = [(P, 0, 1, envelope("c", product(1, "a"), ts_ms=5)), (P, 0, 2, envelope("c", product(2, "b"), ts_ms=None)), FEED[2]]
+    late = [
+        (P, 0, 4, envelope("u", product(1, "z"), ts_ms=4)),  # older than the stored change
+        (P, 1, 1, envelope("u", product(2, "c"), ts_ms=None)),  # neither has a time, so the position decides
+        (P, 0, 5, envelope("d", None, {"id": 3}, ts_ms=None)),  # no time is the oldest
+        (P, 0, 6, envelope("d", None, {"id": 4}, ts_ms=1)),  # never stored
+    ]
+    t.apply(_changes(spark, first, 0), commit_id=0)
+    t.apply(_changes(spark, late, 1), commit_id=1)
+    t.apply(_changes(spark, late, 1), commit_id=1)
+    assert _rows(t.current()) == _expected(spark, first + late)
+    assert sorted(r["id"] for r in t.state().collect()) == [1, 2, 3, 4]
+    counts = mirror.read_commit_documents(spark, f"{t.commits_path}/commit=1").drop("batch_id").collect()
+    assert [tuple(r) for r in counts] == [("c", 0, 1, 0)]
+
+
 def test_odd_names_round_trip_byte_for_byte(spark, test_db, tmp_path):
     names = ["007", "", "a/b=c d", "  padded  ", "x" * 300, "Ünïcødé 名前", "~null", "O'Brien"]
     rows = [(P, 0, i, envelope("c", product(i, n), ts_ms=1)) for i, n in enumerate(names)]
