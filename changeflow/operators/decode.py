resumable_snapshot: find rejected records in one pass over the log

Symptom: resumable_snapshot, like every ingest, read its log records twice to find those that cannot be applied: once for topics that name no table, once for values.
Evidence: With 5,908 log records it read 76,498 rows in all, 11,816 of them for the second pass over each part of the log.
Fix: Both kinds of rejects come from one scan, in which values of unknown topics are kept as text and not parsed.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2422 -> 2396 s, shuffle 2.87 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 8.40 -> 5.48 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 75 -> 71 MB; at 6 GB of input CPU 5839 -> 5326 s, shuffle 19.61 -> 14.43 GB, spill 0.00 -> 0.00 GB, read 46.09 -> 31.46 GB, longest task 34 -> 32 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 2262 -> 2224 s, shuffle 2.87 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 8.42 -> 5.58 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 75 -> 71 MB.

@@ -66,9 +66,9 @@ def table_records(records: DataFrame, spec: TableSpec) -> DataFrame:
     return drop_tombstones(records).where(_to_any([spec.name]) & (table_of_topic() == spec.name))
 
 
-def _parse(base: DataFrame, row_schema: T.StructType) -> DataFrame:
+def _parse(base: DataFrame, row_schema: T.StructType, text: str | Column = "str_data") -> DataFrame:
     """Add ``_payload``; each generator keeps what stands above it from copying the parse."""
-    parsed = base.select("*", F.explode(F.array(parse_envelopes(row_schema))).alias("_envelopes"))
+    parsed = base.select("*", F.explode(F.array(parse_envelopes(row_schema, text))).alias("_envelopes"))
     return parsed.select("*", F.explode(F.array(payload_of(F.col("_envelopes"), row_schema))).alias("_payload")).drop("_envelopes")
 
 
@@ -131,33 +131,32 @@ def union_row_schema(specs: dict[str, TableSpec]) -> T.StructType | None:
     return T.StructType([T.StructField(n, t) for n, t in fields.items()])
 
 
-def decode_all(records: DataFrame, specs: dict[str, TableSpec], keep_raw: bool = False, keep_key: bool = False) -> DataFrame | None:
+def decode_all(
+    records: DataFrame, specs: dict[str, TableSpec], keep_raw: bool = False, keep_key: bool = False, keep_others: bool = False
+) -> DataFrame | None:
     """Change rows of every registered table in one pass over the log, or None when not possible.
 
     All registered topics are parsed once with a union of the tables' row schemas (possible when
     fields of the same name share a type); each row is then judged by its own table's rules, and
     ``_key`` holds its table's record key.  Undeclared fields of a table are never read from the
     union.  ``_before_key`` and ``_after_key`` are the keys of the two images, and ``_partition_value`` is the row's value of its table's partition column, as text.
-    With N tables this reads the values once instead of N times.
+    With N tables this reads the values once instead of N times.  With ``keep_others``, records of malformed or
+    unregistered topics stay, with the reason ``topic``; their values are not parsed.
     """
     row = union_row_schema(specs)
     if row is None or not specs:
         return None
-    base = (
-        drop_tombstones(records)
-        .where(_to_any(specs))
-        .select(
-            registered_table(specs).alias("table_name"),
-            "topic",
-            "partition",
-            "offset",
-            "timestamp",
-            utf8_text("value").alias("str_data"),
-            *_record_key(keep_key),
-        )
-        .where(F.col("table_name").isNotNull())
+    registered = F.col("table_name").isNotNull()
+    base = drop_tombstones(records if keep_others else records.where(_to_any(specs))).select(
+        registered_table(specs).alias("table_name"),
+        "topic",
+        "partition",
+        "offset",
+        "timestamp",
+        utf8_text("value").alias("str_data"),
+        *_record_key(keep_key),
     )
-    parsed = _parse(base, row)
+    parsed = _parse(base, row, F.when(registered, F.col("str_data"))) if keep_others else _parse(base.where(registered), row)
     payload = F.col("_payload")
     image = image_of(payload)
     reason = key = part = before = after = None
@@ -180,7 +179,7 @@ def decode_all(records: DataFrame, specs: dict[str, TableSpec], keep_raw: bool =
         payload.isNotNull().alias("parsed"),
         payload.getField("op").alias("op"),
         payload.getField("ts_ms").alias("ts_ms"),
-        reason.alias("reason"),
+        F.when(registered, reason).otherwise("topic").alias("reason"),
         (payload.getField("op") == F.lit("d")).eqNullSafe(True).alias("_is_deleted"),
         key.alias("_key"),
         part.alias("_partition_value"),
@@ -215,18 +214,17 @@ def rejects(records: DataFrame, specs: dict[str, TableSpec], keep_key: bool = Fa
     ``topic`` rejects are records of malformed or unregistered topics; the rest come from the
     table decoders.  ``raw`` is the value as UTF-8 text; with ``keep_key``, ``record_key`` is the record's key.
     """
+    cols = ["topic", "partition", "offset", "reason", F.col("str_data").alias("raw"), *(["record_key"] if keep_key else [])]
+    combined = decode_all(records, specs, keep_raw=True, keep_key=keep_key, keep_others=True)
+    if combined is not None:
+        return combined.where(F.col("reason").isNotNull()).select(*cols).distinct()
     other = (
         drop_tombstones(records)
         .where(registered_table(specs).isNull())
         .select("topic", "partition", "offset", F.lit("topic").alias("reason"), utf8_text("value").alias("raw"), *_record_key(keep_key))
     )
-    cols = ["topic", "partition", "offset", "reason", F.col("str_data").alias("raw"), *(["record_key"] if keep_key else [])]
-    combined = decode_all(records, specs, keep_raw=True, keep_key=keep_key)
-    if combined is not None:
-        parts = [other, combined.where(F.col("reason").isNotNull()).select(*cols)]
-    else:
-        parts = [other] + [
-            decode(records, spec, keep_raw=True, keep_key=keep_key).where(F.col("reason").isNotNull()).select(*cols)
-            for spec in specs.values()
-        ]
+    parts = [other] + [
+        decode(records, spec, keep_raw=True, keep_key=keep_key).where(F.col("reason").isNotNull()).select(*cols)
+        for spec in specs.values()
+    ]
     return reduce(DataFrame.unionByName, parts).distinct()

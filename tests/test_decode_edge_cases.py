@@ -146,3 +146,23 @@ def test_one_pass_decode_falls_back_when_field_types_differ():
     other = TableSpec(name="x", topic="a.b.x", key="id", partition_by="", fields=(("id", "bigint", False),))
     assert dec.union_row_schema({"products": PRODUCTS, "x": other}) is None
     assert dec.union_row_schema(SPECS) is not None
+
+
+def test_rejects_of_all_topics_come_from_one_scan(spark, tmp_path):
+    good = envelope("c", product(1, "a"))
+    rows = [
+        ("shop.public.products", 0, 1, good),
+        ("shop.public.products", 0, 2, "{broken"),
+        ("shop.public.products", 0, 3, None),
+        ("shop.public.orders", 0, 4, good),
+        ("products", 0, 5, "{broken"),
+        ("products", 0, 5, "{broken"),  # delivered twice
+        (None, 0, 6, good),
+        ("products", 0, 7, None),
+    ]
+    records(spark, rows).write.parquet(f"{tmp_path}/records")
+    found = dec.rejects(spark.read.parquet(f"{tmp_path}/records"), SPECS, keep_key=True)
+    told = sorted(tuple(r) for r in found.select("offset", "reason", "raw", "record_key").collect())
+    key = '{"id":0}'
+    assert told == [(2, "parse", "{broken", key), (4, "topic", good, key), (5, "topic", "{broken", key), (6, "topic", good, key)]
+    assert found._jdf.queryExecution().sparkPlan().toString().count("FileScan parquet") == 1
