@@ -104,6 +104,15 @@ def test_changes_that_lose_leave_stored_rows_and_counts_alone(spark, test_db, tm
     assert [tuple(r) for r in counts] == [("c", 0, 1, 0)]
 
 
+def test_pending_bytes_are_told_without_reading_changes(spark, test_db, tmp_path, monkeypatch):
+    t = _table(spark, test_db, tmp_path, mode="mor")
+    assert t.pending_bytes() == 0
+    t.apply(_changes(spark, FEED[:3], 0), commit_id=0)
+    t.apply(_changes(spark, FEED[3:], 1), commit_id=1)
+    monkeypatch.setattr(t, "pending", None)
+    assert t.pending_bytes() == sum(f.stat().st_size for f in (tmp_path / "products" / "log").rglob("*.parquet")) > 0
+
+
 def test_odd_names_round_trip_byte_for_byte(spark, test_db, tmp_path):
     names = ["007", "", "a/b=c d", "  padded  ", "x" * 300, "Ünïcødé 名前", "~null", "O'Brien"]
     rows = [(P, 0, i, envelope("c", product(i, n), ts_ms=1)) for i, n in enumerate(names)]
